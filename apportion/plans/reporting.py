@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,14 @@ SMOKE_START = dt.date(2025, 8, 1)
 SMOKE_END = dt.date(2025, 10, 31)
 
 
-def report_pack(ds: Dataset, out_dir: str) -> DataFrame:
+def run_together(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark actions from a few driver threads, so small jobs
+    overlap instead of queueing one after another; results keep task order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+def report_pack(ds: Dataset, out_dir: str, workers: int = 4) -> DataFrame:
     """Write the nine standard reports under out_dir/<report>, replacing any
     earlier output, and return report, position and rows written.
 
@@ -48,12 +56,21 @@ def report_pack(ds: Dataset, out_dir: str) -> DataFrame:
     listing of the stored files, so they all see one snapshot.
     """
     spark = ds.entries.sparkSession
-    rows = []
-    for position, (name, build) in enumerate(STANDARD_REPORTS, start=1):
-        observation = Observation(name)
-        counted = build(ds).observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-        rows.append((name, position, int(observation.get["rows"])))
+
+    def write(name: str, build: Callable[[Dataset], DataFrame]) -> Callable[[], int]:
+        def task() -> int:
+            observation = Observation(name)
+            counted = build(ds).observe(observation, F.count(F.lit(1)).alias("rows"))
+            counted.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+            return int(observation.get["rows"])
+
+        return task
+
+    counts = run_together([write(name, build) for name, build in STANDARD_REPORTS], workers)
+    rows = [
+        (name, position, count)
+        for position, ((name, _), count) in enumerate(zip(STANDARD_REPORTS, counts), start=1)
+    ]
     return spark.createDataFrame(rows, "report string, position int, row_count bigint")
 
 
@@ -104,7 +121,8 @@ def smoke_run(store: TableStore, start: dt.date = SMOKE_START, end: dt.date = SM
         "center_allocation_variance": "variance_rows",
         "cohort_category_monthly": "cohort_category_rows",
     }
-    for report, build in COUNTED_REPORTS:
-        measures.append((names[report], build(after).count()))
+    counts = run_together([lambda build=build: build(after).count() for _, build in COUNTED_REPORTS])
+    for (report, _), count in zip(COUNTED_REPORTS, counts):
+        measures.append((names[report], count))
     rows = [(name, position, int(count)) for position, (name, count) in enumerate(measures, start=1)]
     return spark.createDataFrame(rows, "measure string, position int, row_count bigint")

@@ -10,6 +10,11 @@ without it is an unfinished write and readers skip it.
   only once it has committed, so they never see a mix of old and new rows or
   an empty table, and a failed replace leaves the old version current.
 
+A store may name a read-only base folder of plain tables
+(<base>/<table>.parquet): a table the store has never written reads from
+there, so a store can start from delivered tables and hold only what its
+jobs change.
+
 One writer per table at a time is assumed. Old versions are left in place
 for readers still holding them.
 """
@@ -22,15 +27,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import BROADCAST_MAX_ROWS, SCHEMAS, STORED_TABLES, Dataset
 from apportion.sources.files import child_names, path_exists
-from apportion.sources.tables import empty_table
+from apportion.sources.tables import empty_table, table_path
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: str | None = None,
+        broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
         self.broadcast_max_rows = broadcast_max_rows
 
     def _table_dir(self, name: str) -> str:
@@ -56,6 +68,8 @@ class TableStore:
         """The newest committed version with its declared schema; a table
         never written reads as empty."""
         path = self.current_path(name)
+        if path is None and self.base and path_exists(self.spark, table_path(self.base, name)):
+            path = table_path(self.base, name)
         if name not in SCHEMAS:
             if path is None:
                 raise FileNotFoundError(f"{self._table_dir(name)} has no committed version")
@@ -82,9 +96,12 @@ class TableStore:
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows as new files of the newest version."""
+        """Add rows as new files of the newest version. A table still read
+        from the base folder is first written into the store with the rows."""
         path = self.current_path(name)
         if path is None:
+            if name in SCHEMAS:
+                rows = self._conform(name, self.read(name)).unionByName(self._conform(name, rows))
             self.replace(name, rows)
             return
         self._conform(name, rows).write.mode("append").parquet(path)
