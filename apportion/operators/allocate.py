@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions import in_force, month_of, share_amount
@@ -54,9 +54,11 @@ def rule_matches(
     rule is in force on incurred_on, with the rounded share.
 
     Columns: cost_entry_id, rule_id, cohort_id, percent, effective_start,
-    allocated_amount, plus amount_usd and any entry_columns requested.
+    precedence, allocated_amount, plus amount_usd and any entry_columns
+    requested.
     """
     rules = ds.rules if rules is None else rules
+    small = ds.is_small(RULES)
     left = entries.select(
         F.col("id").alias("cost_entry_id"),
         "center_id",
@@ -74,13 +76,23 @@ def rule_matches(
         "effective_start",
         "effective_end",
     )
+    if small:
+        # Rank of the rule by (effective_start, id) among all rules: the order
+        # in which one rule beats another for the same pair. A bounded table,
+        # so one ordered window over it is cheap, and a single long lets the
+        # winner be picked by a hash aggregate.
+        right = right.withColumn(
+            "precedence", F.row_number().over(Window.orderBy("effective_start", "rule_id")).cast("bigint")
+        )
+    else:
+        right = right.withColumn("precedence", F.lit(None).cast("bigint"))
     joined = join_dimension(
         left,
         right,
         [("center_id", "rule_center_id")],
         "inner",
         condition=in_force(F.col("incurred_on"), F.col("effective_start"), F.col("effective_end")),
-        small=ds.is_small(RULES),
+        small=small,
         salt_by=["cost_entry_id"],
     )
     return joined.withColumn(
@@ -125,19 +137,22 @@ def allocation_conflicts(ds: Dataset, start: dt.date | None = DEFAULT_START, end
     )
 
 
-def best_share_per_pair(matches: DataFrame) -> DataFrame:
+def best_share_per_pair(matches: DataFrame, ranked: bool = True) -> DataFrame:
     """One share per (entry, cohort): the rule with the latest effective_start
-    wins, then the highest rule id."""
-    return (
-        matches.groupBy("cost_entry_id", "cohort_id")
-        .agg(F.max(F.struct("effective_start", "rule_id", "allocated_amount")).alias("_best"))
-        .select(
-            "cost_entry_id",
-            "cohort_id",
-            F.col("_best.allocated_amount").alias("allocated_amount"),
-            F.lit(RULE_METHOD).alias("method"),
-        )
-    )
+    wins, then the highest rule id.
+
+    With ranked rules (rule_matches over a bounded rules table) the winner is
+    the highest precedence, a long, so a hash aggregate picks it; otherwise
+    the (effective_start, rule_id) pair is compared directly.
+    """
+    grouped = matches.groupBy("cost_entry_id", "cohort_id")
+    if ranked:
+        best = grouped.agg(F.max_by("allocated_amount", "precedence").alias("allocated_amount"))
+    else:
+        best = grouped.agg(
+            F.max(F.struct("effective_start", "rule_id", "allocated_amount")).alias("_best")
+        ).select("cost_entry_id", "cohort_id", F.col("_best.allocated_amount").alias("allocated_amount"))
+    return best.select("cost_entry_id", "cohort_id", "allocated_amount", F.lit(RULE_METHOD).alias("method"))
 
 
 def stored_pairs(ledger: DataFrame) -> DataFrame:
@@ -148,7 +163,7 @@ def stored_pairs(ledger: DataFrame) -> DataFrame:
 
 def missing_shares(ds: Dataset, matches: DataFrame) -> DataFrame:
     """Best share per pair, for pairs that have no ledger row at all."""
-    return best_share_per_pair(matches).join(
+    return best_share_per_pair(matches, ds.is_small(RULES)).join(
         stored_pairs(ds.ledger), ["cost_entry_id", "cohort_id"], "left_anti"
     )
 
@@ -195,7 +210,7 @@ def stale_allocations(ds: Dataset) -> DataFrame:
     known = rule_rows.join(
         ds.entries.select(F.col("id").alias("cost_entry_id")), "cost_entry_id", "left_semi"
     )
-    current = best_share_per_pair(rule_matches(ds, ds.entries)).select(
+    current = best_share_per_pair(rule_matches(ds, ds.entries), ds.is_small(RULES)).select(
         "cost_entry_id", "cohort_id", F.col("allocated_amount").alias("current_amount")
     )
     return (

@@ -5,10 +5,12 @@ a large part of the rows:
 
 * Dimensions (centers, cohorts) are joined by broadcast once their size is
   checked, so the fact side is never shuffled on a center or cohort key.
-* The ledger is aggregated before it meets the entries (per entry, or per
-  entry and cohort). Partial aggregation combines rows map-side, so no key
-  can bring more than a bounded number of rows to the join, and a per-entry
-  aggregate is already partitioned the way the join needs it.
+* Per-entry reports aggregate the ledger per entry before it meets the
+  entries. Partial aggregation combines rows map-side, so no entry brings
+  more than one row per task to the join, and the aggregate is already
+  partitioned the way the join needs it. Per-cohort reports join ledger rows
+  to entries in one inner join (adaptive execution splits a hot entry's
+  partition) and then aggregate by cohort and month, combining map-side.
 """
 
 from __future__ import annotations
@@ -77,16 +79,22 @@ def _with_cohorts(ds: Dataset, frame: DataFrame, how: str = "inner", salt_by=Non
 
 
 def _per_entry_cohort(ds: Dataset) -> DataFrame:
-    """Ledger totals per (entry, cohort), joined to the entry's date and
-    category; rows of unknown entries drop out."""
-    pairs = ds.ledger.groupBy("cost_entry_id", "cohort_id").agg(
-        F.sum("allocated_amount").alias("pair_total"),
-        F.count(F.lit(1)).alias("pair_rows"),
+    """Ledger rows joined to their entry's center, date and category; rows of
+    unknown entries drop out.
+
+    One shuffle of each side on the entry id. The join is inner, so adaptive
+    execution can split the partition of an entry with very many rows; the
+    callers then aggregate by cohort and month, combining map-side."""
+    rows = ds.ledger.select(
+        "cost_entry_id",
+        "cohort_id",
+        F.col("allocated_amount").alias("pair_total"),
+        F.lit(1).cast("bigint").alias("pair_rows"),
     )
     entries = ds.entries.select(
         F.col("id").alias("cost_entry_id"), "center_id", "incurred_on", "category"
     )
-    return pairs.join(entries, "cost_entry_id", "inner").withColumn(
+    return rows.join(entries, "cost_entry_id", "inner").withColumn(
         "month", month_of(F.col("incurred_on"))
     )
 

@@ -8,7 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, exact ANSI arithmetic, and
 # adaptive execution so skewed join partitions are split at run time.
+# The planner never broadcasts on a file-size estimate (a compressed file says
+# little about its size in memory); jobs broadcast dimensions whose row count
+# they have checked, and adaptive execution may still broadcast a side whose
+# shuffled size it has measured.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",

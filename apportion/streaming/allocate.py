@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from apportion.model import ENTRIES, MONEY, SCHEMAS, Dataset
+from apportion.model import ENTRIES, MONEY, RULES, SCHEMAS, Dataset
 from apportion.operators.allocate import best_share_per_pair, rule_matches
 from apportion.streaming.sinks import read_epochs, write_epoch
 
@@ -41,7 +41,7 @@ def start_stream_allocation(
     """Start allocating arriving entries; shares go to sink/epoch=<n>."""
 
     def run(entries: DataFrame, epoch_id: int) -> None:
-        write_epoch(best_share_per_pair(rule_matches(ds, entries)), sink, epoch_id)
+        write_epoch(best_share_per_pair(rule_matches(ds, entries), ds.is_small(RULES)), sink, epoch_id)
 
     writer = entry_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:

@@ -76,7 +76,7 @@ def test_allocation_and_running_reports_restart(spark, scratch):
     for query in start_all():
         _run(query)
 
-    expected_shares = A.best_share_per_pair(A.rule_matches(ds, ds.entries))
+    expected_shares = A.best_share_per_pair(A.rule_matches(ds, ds.entries), ranked=False)
     assert_same_rows(rows_of_spark(AL.streamed_shares(spark, f"{scratch}/shares")), rows_of_spark(expected_shares))
     assert_same_rows(rows_of_spark(AG.current_center_monthly(spark, f"{scratch}/centers")), rows_of_spark(R.center_monthly(ds)))
     assert_same_rows(rows_of_spark(AG.current_cohort_monthly(spark, f"{scratch}/cohorts")), rows_of_spark(R.cohort_monthly(ds)))
