@@ -148,6 +148,11 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
 # Largest dimension, in rows, that a job will broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Size checks already made, keyed by (files scanned, plan, row bound). Spark
+# never rewrites a Parquet file in place, so the file list and the plan over
+# it identify the rows; an append adds files and so gets a new key.
+_SIZE_CHECKS: dict[tuple[tuple[str, ...], int, int], bool] = {}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -178,9 +183,22 @@ class Dataset:
         """True when a dimension table has at most broadcast_max_rows rows.
 
         Any projection, filter or grouping of the table is then bounded too, so
-        joins may broadcast it. Checked once per Dataset with a capped count.
+        joins may broadcast it. Checked with a capped count, once per set of
+        files scanned.
         """
         if name not in self._small:
+            frame = self.table(name)
             limit = self.broadcast_max_rows
-            self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+            try:
+                files = tuple(sorted(frame.inputFiles()))
+                plan = frame.semanticHash()
+            except Exception:
+                files, plan = (), 0
+            key = (files, plan, limit)
+            if files and key in _SIZE_CHECKS:
+                self._small[name] = _SIZE_CHECKS[key]
+            else:
+                self._small[name] = frame.limit(limit + 1).count() <= limit
+                if files:
+                    _SIZE_CHECKS[key] = self._small[name]
         return self._small[name]

@@ -70,7 +70,11 @@ def resolved_entry_lines(ds: Dataset, feed: DataFrame) -> DataFrame:
 
 def rejected_feed_batches(ds: Dataset, feed: DataFrame) -> DataFrame:
     """Batches with at least one bad resolved line, with line counts."""
-    lines = resolved_entry_lines(ds, feed)
+    return rejected_batches_of(resolved_entry_lines(ds, feed))
+
+
+def rejected_batches_of(lines: DataFrame) -> DataFrame:
+    """rejected_feed_batches over lines already resolved."""
     per_batch = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_bad")).alias("bad_lines"),
@@ -83,7 +87,11 @@ def rejected_feed_batches(ds: Dataset, feed: DataFrame) -> DataFrame:
 def accepted_entry_lines(ds: Dataset, feed: DataFrame) -> DataFrame:
     """Resolved lines of batches without a bad line: what a load appends.
     Repeated lines and batches delivered twice are all kept."""
-    lines = resolved_entry_lines(ds, feed)
+    return accepted_lines_of(resolved_entry_lines(ds, feed))
+
+
+def accepted_lines_of(lines: DataFrame) -> DataFrame:
+    """accepted_entry_lines over lines already resolved."""
     bad_batches = lines.where(F.col("is_bad")).select("batch_id").distinct()
     return (
         lines.where(F.col("center_id").isNotNull())
@@ -94,7 +102,11 @@ def accepted_entry_lines(ds: Dataset, feed: DataFrame) -> DataFrame:
 
 def unresolved_feed_rows(ds: Dataset, feed: DataFrame) -> DataFrame:
     """Lines whose center name is null or matches no center exactly."""
-    lines = resolve_center_names(feed, ds.centers, ds.is_small(CENTERS), ["batch_id", "line_no"])
+    return unresolved_lines_of(resolve_center_names(feed, ds.centers, ds.is_small(CENTERS), ["batch_id", "line_no"]))
+
+
+def unresolved_lines_of(lines: DataFrame) -> DataFrame:
+    """unresolved_feed_rows over lines already resolved."""
     return lines.where(F.col("center_id").isNull()).select(
         "batch_id",
         "line_no",

@@ -33,14 +33,22 @@ def assign_ids(
     id_column: str = "id",
     buckets: int | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
-    """rows with a new column of ids base+1, base+2, ..., one per row."""
+    """rows with a new column of ids base+1, base+2, ..., one per row.
+
+    distinct_rows=True tells that no two rows are equal (shares keyed by
+    entry and cohort, say), which saves combining copies first.
+    """
     spark = rows.sparkSession
     if buckets is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(64, 4 * partitions)
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if distinct_rows:
+        distinct = rows.withColumn("_copies", F.lit(1).cast("bigint"))
+    else:
+        distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct = distinct.withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets))
     )
@@ -63,6 +71,8 @@ def assign_ids(
         (F.lit(base + 1).cast("bigint") + F.col("_bucket_offset") + F.col("_before")).alias("_first"),
     )
 
+    if distinct_rows:
+        return placed.select(*columns, F.col("_first").alias(id_column))
     few = (
         placed.where(F.col("_copies") <= chunk_rows)
         .select(*columns, "_first", F.explode(_upto(F.col("_copies"))).alias("_k"))
