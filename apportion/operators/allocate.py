@@ -279,3 +279,25 @@ def recalculation_preview(ds: Dataset, start: dt.date | None = DEFAULT_START, en
         (F.col("recalculated_total") - F.col("ledger_total")).cast("decimal(22,2)").alias("delta"),
         "conflict_pairs",
     )
+
+
+def ledger_drift_by_month(ds: Dataset) -> DataFrame:
+    """Per entry month, the stale rule rows of the ledger: how many, their
+    stored total, today's total for the same pairs (0 where no rule matches
+    now), and the drift between the two. Sizes a recalculation before it is
+    run."""
+    stale = stale_allocations(ds)
+    months = ds.entries.select(F.col("id").alias("cost_entry_id"), month_of(F.col("incurred_on")).alias("month"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    grouped = stale.join(months, "cost_entry_id", "inner").groupBy("month").agg(
+        F.count(F.lit(1)).alias("stale_rows"),
+        F.sum("allocated_amount").alias("stored_total"),
+        F.coalesce(F.sum("current_amount"), zero).alias("current_total"),
+    )
+    return grouped.select(
+        "month",
+        "stale_rows",
+        F.col("stored_total").cast("decimal(22,2)").alias("stored_total"),
+        F.col("current_total").cast("decimal(22,2)").alias("current_total"),
+        (F.col("current_total") - F.col("stored_total")).cast("decimal(22,2)").alias("drift"),
+    )

@@ -156,11 +156,19 @@ def repeated_entries(entries: DataFrame) -> DataFrame:
     """Groups of entries equal in everything but id and created_at (null
     equals null, text exact): the same expense loaded more than once.
 
-    The group count is combined map-side; ids are collected only for groups
-    that repeat.
+    Two passes. The first counts rows per 64-bit hash of the values, which
+    shuffles 16 bytes a row; hashes seen twice or more mark the candidates.
+    The second keeps only candidate rows (a semi-join on the hash) and
+    groups them by hash and values, so ids are collected only for groups
+    that may repeat, and a hash collision is sorted out by the values.
     """
     key = ["center_id", "incurred_on", "vendor", "category", "amount_usd", "description"]
-    groups = entries.groupBy(*key).agg(
+    hashed = entries.select("id", *key, F.xxhash64(*key).alias("_key_hash"))
+    candidates = (
+        hashed.groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2).select("_key_hash")
+    )
+    members = hashed.join(candidates, "_key_hash", "left_semi")
+    groups = members.groupBy("_key_hash", *key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("id").alias("first_id"),
         F.array_sort(F.collect_list("id")).alias("ids"),

@@ -413,3 +413,66 @@ def register_views(ds: Dataset, prefix: str = "v_") -> list[str]:
         build(ds).createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names
+
+
+def folded_text(column: str):
+    """Text with case folded, surrounding blanks dropped and inner runs of
+    blanks made one space: the key under which spellings of one name meet."""
+    return F.lower(
+        F.regexp_replace(F.regexp_replace(F.col(column), r"^[ \t\r\n]+|[ \t\r\n]+$", ""), r"[ \t\r\n]+", " ")
+    )
+
+
+def vendor_spend(ds: Dataset) -> DataFrame:
+    """Spend per vendor once spellings that differ only in case or blanks
+    are taken together, with how many spellings were seen. Entries of
+    unknown centers count too; a null vendor is its own group."""
+    entries = ds.entries.select(folded_text("vendor").alias("vendor_key"), "vendor", "amount_usd")
+    spellings = entries.groupBy("vendor_key", "vendor").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount_usd").alias("spend")
+    )
+    return spellings.groupBy("vendor_key").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.min("vendor").alias("first_spelling"),
+        F.sum("rows").cast("bigint").alias("entries"),
+        to_money_sum(F.sum("spend")).alias("total_spend"),
+    )
+
+
+def category_variants(ds: Dataset) -> DataFrame:
+    """Category spellings that share a folded key with another spelling, so
+    they can be mapped before reporting. canonical is the key's most used
+    spelling (ties: the smallest)."""
+    spellings = (
+        ds.entries.where(F.col("category").isNotNull())
+        .groupBy(folded_text("category").alias("category_key"), "category")
+        .agg(F.count(F.lit(1)).alias("entries"), to_money_sum(F.sum("amount_usd")).alias("total_spend"))
+    )
+    # One row per spelling: a bounded table, grouped by folded key.
+    per_key = Window.partitionBy("category_key")
+    ranked = Window.partitionBy("category_key").orderBy(F.col("entries").desc(), F.col("category").asc())
+    return (
+        spellings.withColumn("spellings", F.count(F.lit(1)).over(per_key))
+        .withColumn("canonical", F.first("category").over(ranked.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("spellings") > 1)
+        .select("category_key", "category", "entries", "total_spend", "canonical")
+    )
+
+
+def cohort_term_utilisation(ds: Dataset) -> DataFrame:
+    """Per cohort, ledger money and rows charged for expenses dated inside
+    and outside the cohort's start and end dates."""
+    rows = ds.ledger.select("cost_entry_id", "cohort_id", "allocated_amount")
+    entries = ds.entries.select(F.col("id").alias("cost_entry_id"), "incurred_on")
+    dated = rows.join(entries, "cost_entry_id", "inner")
+    coded = _with_cohorts(ds, dated, "inner", salt_by=["cost_entry_id"])
+    inside = (F.col("incurred_on") >= F.col("start_date")) & (
+        F.col("end_date").isNull() | (F.col("incurred_on") <= F.col("end_date"))
+    )
+    zero = _zero()
+    return coded.groupBy("cohort_id", "cohort_code").agg(
+        to_money_sum(F.coalesce(F.sum(F.when(inside, F.col("allocated_amount"))), zero)).alias("in_term_total"),
+        to_money_sum(F.coalesce(F.sum(F.when(~inside, F.col("allocated_amount"))), zero)).alias("out_of_term_total"),
+        F.count_if(inside).alias("in_term_rows"),
+        F.count_if(~inside).alias("out_of_term_rows"),
+    )

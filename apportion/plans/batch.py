@@ -190,3 +190,19 @@ def entry_allocation_status(spark: SparkSession, root: str) -> DataFrame:
 
 def center_allocation_variance(spark: SparkSession, root: str) -> DataFrame:
     return R.center_allocation_variance(read_dataset(spark, root))
+
+
+def vendor_spend(spark: SparkSession, root: str) -> DataFrame:
+    return R.vendor_spend(read_dataset(spark, root))
+
+
+def category_variants(spark: SparkSession, root: str) -> DataFrame:
+    return R.category_variants(read_dataset(spark, root))
+
+
+def cohort_term_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return R.cohort_term_utilisation(read_dataset(spark, root))
+
+
+def ledger_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return A.ledger_drift_by_month(read_dataset(spark, root))
