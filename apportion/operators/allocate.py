@@ -49,13 +49,15 @@ def rule_matches(
     entries: DataFrame,
     rules: DataFrame | None = None,
     entry_columns: tuple[str, ...] = (),
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Every (entry, rule) pair where the rule's center is the entry's and the
     rule is in force on incurred_on, with the rounded share.
 
     Columns: cost_entry_id, rule_id, cohort_id, percent, effective_start,
     precedence, allocated_amount, plus amount_usd and any entry_columns
-    requested.
+    requested. keep_unmatched adds one row with null rule columns for each
+    entry no rule covers.
     """
     rules = ds.rules if rules is None else rules
     small = ds.is_small(RULES)
@@ -90,7 +92,7 @@ def rule_matches(
         left,
         right,
         [("center_id", "rule_center_id")],
-        "inner",
+        "left" if keep_unmatched else "inner",
         condition=in_force(F.col("incurred_on"), F.col("effective_start"), F.col("effective_end")),
         small=small,
         salt_by=["cost_entry_id"],
@@ -197,24 +199,45 @@ def recalculation_plan(ds: Dataset, start: dt.date | None, end: dt.date | None)
     return kept, deleted, inserted
 
 
+def current_shares_by_entry(ds: Dataset) -> DataFrame:
+    """Every entry with today's best share per cohort, as a map cohort_id ->
+    allocated_amount (empty when no rule covers it).
+
+    Entries are hash-partitioned by id once; the broadcast range join, the
+    per-pair winner and the per-entry map all keep that partitioning, so the
+    result joins to anything keyed by cost_entry_id with one more shuffle on
+    the other side only. A map holds at most one value per cohort.
+    """
+    entries = ds.entries.repartition("id")
+    matches = rule_matches(ds, entries, keep_unmatched=True)
+    best = best_share_per_pair(matches, ds.is_small(RULES))
+    return (
+        best.groupBy("cost_entry_id")
+        .agg(
+            F.map_from_entries(
+                F.collect_list(
+                    F.when(F.col("cohort_id").isNotNull(), F.struct("cohort_id", "allocated_amount"))
+                )
+            ).alias("current_shares")
+        )
+    )
+
+
 def stale_allocations(ds: Dataset) -> DataFrame:
     """Stored rule shares that today's rules no longer give.
 
     Only rows whose method is exactly 'rule' and whose entry exists. The
     current amount is the best share of the pair with no date limit; a row is
-    stale when that is null or differs from the stored amount.
+    stale when that is null or differs from the stored amount. The ledger is
+    shuffled once, to meet the per-entry map of current shares.
     """
     rule_rows = ds.ledger.where(F.col("method") == RULE_METHOD).select(
         F.col("id").alias("ledger_id"), "cost_entry_id", "cohort_id", "allocated_amount"
     )
-    known = rule_rows.join(
-        ds.entries.select(F.col("id").alias("cost_entry_id")), "cost_entry_id", "left_semi"
-    )
-    current = best_share_per_pair(rule_matches(ds, ds.entries), ds.is_small(RULES)).select(
-        "cost_entry_id", "cohort_id", F.col("allocated_amount").alias("current_amount")
-    )
+    current = current_shares_by_entry(ds)
     return (
-        known.join(current, ["cost_entry_id", "cohort_id"], "left")
+        rule_rows.join(current, "cost_entry_id", "inner")
+        .withColumn("current_amount", F.try_element_at(F.col("current_shares"), F.col("cohort_id")))
         .where(
             F.col("current_amount").isNull()
             | (F.col("current_amount") != F.col("allocated_amount"))
