@@ -266,28 +266,36 @@ def manual_rows_at_risk(ds: Dataset, start: dt.date | None = DEFAULT_START, end:
 def recalculation_preview(ds: Dataset, start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
     """Per center name and month of [start, end]: the ledger total now, the
     total after recalculating, their difference, and blocking conflicts.
-    Nothing is written."""
+    Nothing is written.
+
+    The range's entries are hash-partitioned by id once; naming the center,
+    the range join, the per-pair and the per-entry totals keep that
+    partitioning, so only the ledger's per-entry totals are shuffled to meet
+    them.
+    """
     in_range = entries_in_range(ds.entries, start, end).select(
-        F.col("id").alias("cost_entry_id"), "center_id", "incurred_on"
-    )
+        "id", "center_id", "incurred_on", "amount_usd"
+    ).repartition("id")
     centers = ds.centers.select(F.col("id").alias("_center_key"), F.col("name").alias("cost_center"))
     named = join_dimension(
         in_range, centers, [("center_id", "_center_key")], "inner",
-        small=ds.is_small(CENTERS), salt_by=["cost_entry_id"],
-    ).select("cost_entry_id", "cost_center", month_of(F.col("incurred_on")).alias("month"))
-    stored = ds.ledger.groupBy("cost_entry_id").agg(F.sum("allocated_amount").alias("stored_total"))
-    per_pair = range_matches(ds, start, end).groupBy("cost_entry_id", "cohort_id").agg(
-        F.sum("allocated_amount").alias("pair_total"), F.count(F.lit(1)).alias("pair_rules")
+        small=ds.is_small(CENTERS), salt_by=["id"],
+    ).drop("_center_key")
+    matches = rule_matches(
+        ds, named, rules_touching(ds.rules, start, end), entry_columns=("cost_center",), keep_unmatched=True
+    )
+    per_pair = matches.groupBy("cost_entry_id", "cost_center", "incurred_on", "cohort_id").agg(
+        F.sum("allocated_amount").alias("pair_total"), F.count("rule_id").alias("pair_rules")
     )
-    fresh = per_pair.groupBy("cost_entry_id").agg(
+    per_entry = per_pair.groupBy("cost_entry_id", "cost_center", "incurred_on").agg(
         F.sum("pair_total").alias("fresh_total"),
         F.count_if(F.col("pair_rules") > 1).alias("conflicts"),
     )
+    stored = ds.ledger.groupBy("cost_entry_id").agg(F.sum("allocated_amount").alias("stored_total"))
     zero = F.lit(0).cast("decimal(22,2)")
     grouped = (
-        named.join(stored, "cost_entry_id", "left")
-        .join(fresh, "cost_entry_id", "left")
-        .groupBy("cost_center", "month")
+        per_entry.join(stored, "cost_entry_id", "left")
+        .groupBy("cost_center", month_of(F.col("incurred_on")).alias("month"))
         .agg(
             F.coalesce(F.sum("stored_total"), zero).alias("ledger_total"),
             F.coalesce(F.sum("fresh_total"), zero).alias("recalculated_total"),
