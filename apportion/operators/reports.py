@@ -115,22 +115,34 @@ def entry_allocations(ds: Dataset) -> DataFrame:
 
     Built as an inner join plus an anti-join rather than an outer join, so a
     hot cost_entry_id on the ledger side stays splittable by adaptive skew
-    handling.
+    handling. Both branches start from the same projection of the entries,
+    whose shuffle Spark then runs once for both; centers and cohorts are
+    looked up once, on the union.
     """
-    entries = named_entries(ds, "incurred_on", "vendor", "category", "amount_usd")
-    rows = ds.ledger.select("cost_entry_id", "cohort_id", "allocated_amount", "method")
-    matched = entries.join(rows, "cost_entry_id", "inner")
-    matched = _with_cohorts(ds, matched, "left", salt_by=["cost_entry_id"])
-    without = entries.join(
-        ds.ledger.select("cost_entry_id").distinct(), "cost_entry_id", "left_anti"
-    ).select(
+    # The null tests are implied by the joins below; stating them once, and
+    # joining on the bare id, keeps both branches' plans of the entries
+    # identical, so their shuffle is shared.
+    entries = ds.entries.where(F.col("id").isNotNull() & F.col("center_id").isNotNull()).select(
+        "id", "center_id", "incurred_on", "vendor", "category", "amount_usd"
+    )
+    rows = ds.ledger.select(
+        F.col("cost_entry_id").alias("_ledger_entry"), "cohort_id", "allocated_amount", "method"
+    )
+    matched = entries.join(rows, F.col("id") == F.col("_ledger_entry"), "inner").drop("_ledger_entry")
+    stored = ds.ledger.select(F.col("cost_entry_id").alias("_ledger_entry")).distinct()
+    without = entries.join(stored, F.col("id") == F.col("_ledger_entry"), "left_anti").select(
         "*",
-        F.lit(None).cast("string").alias("cohort_code"),
-        F.lit(None).cast("string").alias("program_name"),
+        F.lit(None).cast("bigint").alias("cohort_id"),
         F.lit(None).cast("decimal(12,2)").alias("allocated_amount"),
         F.lit(None).cast("string").alias("method"),
     )
-    columns = [
+    both = matched.unionByName(without).withColumnRenamed("id", "cost_entry_id")
+    centers = ds.centers.select(F.col("id").alias("_center_key"), F.col("name").alias("cost_center"))
+    named = join_dimension(
+        both, centers, [("center_id", "_center_key")], "inner", small=ds.is_small(CENTERS), salt_by=["cost_entry_id"]
+    )
+    coded = _with_cohorts(ds, named, "left", salt_by=["cost_entry_id"])
+    return coded.select(
         "cost_entry_id",
         "incurred_on",
         "vendor",
@@ -141,8 +153,7 @@ def entry_allocations(ds: Dataset) -> DataFrame:
         "program_name",
         "allocated_amount",
         "method",
-    ]
-    return matched.select(columns).unionByName(without.select(columns))
+    )
 
 
 def unallocated_entries(ds: Dataset) -> DataFrame:
