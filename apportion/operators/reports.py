@@ -99,11 +99,14 @@ def _per_entry_cohort(ds: Dataset) -> DataFrame:
     )
 
 
-def _entry_level(ds: Dataset) -> DataFrame:
-    """Entries of known centers with their ledger totals (0 when none)."""
+def entry_level(ds: Dataset) -> DataFrame:
+    """Entries of known centers with their ledger totals (0 when none) and
+    row counts: the shared input of allocation_gaps, entry_allocation_status,
+    center_allocation_balance and center_allocation_variance, which all
+    accept it precomputed."""
     totals = entry_totals(ds.ledger)
     return (
-        named_entries(ds, "incurred_on", "vendor", "category", "amount_usd", "description")
+        named_entries(ds, "incurred_on", "vendor", "category", "amount_usd")
         .join(totals, "cost_entry_id", "left")
         .withColumn("allocated_total", F.coalesce(F.col("allocated_total"), _zero()))
     )
@@ -173,10 +176,10 @@ def unallocated_entries(ds: Dataset) -> DataFrame:
     )
 
 
-def allocation_gaps(ds: Dataset) -> DataFrame:
+def allocation_gaps(ds: Dataset, base: DataFrame | None = None) -> DataFrame:
     """Per entry: allocated_total, allocation_gap = amount - total, and the
     status 'unallocated' (total 0), 'under', 'over' or 'balanced'."""
-    base = _entry_level(ds)
+    base = entry_level(ds) if base is None else base
     return base.select(
         "cost_entry_id",
         "incurred_on",
@@ -190,9 +193,9 @@ def allocation_gaps(ds: Dataset) -> DataFrame:
     )
 
 
-def entry_allocation_status(ds: Dataset) -> DataFrame:
+def entry_allocation_status(ds: Dataset, base: DataFrame | None = None) -> DataFrame:
     """allocation_gaps plus the exact percent of the amount allocated."""
-    base = _entry_level(ds)
+    base = entry_level(ds) if base is None else base
     return base.select(
         "cost_entry_id",
         "incurred_on",
@@ -298,10 +301,10 @@ def center_category_monthly(ds: Dataset) -> DataFrame:
     )
 
 
-def center_allocation_balance(ds: Dataset) -> DataFrame:
+def center_allocation_balance(ds: Dataset, base: DataFrame | None = None) -> DataFrame:
     """Per center name and month: spend (each entry once), allocated money
     (each entry's ledger total) and their difference."""
-    base = _entry_level(ds)
+    base = entry_level(ds) if base is None else base
     grouped = base.groupBy("cost_center", month_of(F.col("incurred_on")).alias("month")).agg(
         F.sum("amount_usd").alias("total_spend"),
         F.sum("allocated_total").alias("allocated_total"),
@@ -315,11 +318,13 @@ def center_allocation_balance(ds: Dataset) -> DataFrame:
     ).orderBy(F.col("month").desc(), F.col("cost_center").asc())
 
 
-def center_allocation_variance(ds: Dataset) -> DataFrame:
+def center_allocation_variance(ds: Dataset, base: DataFrame | None = None) -> DataFrame:
     """Like center_allocation_balance, but an entry's amount counts once per
     ledger row (once when it has none). This overstates spend; the report
     keeps that behaviour on purpose, as a known defect of its definition."""
-    base = _entry_level(ds).withColumn("row_count", F.coalesce(F.col("row_count"), F.lit(1).cast("bigint")))
+    base = (entry_level(ds) if base is None else base).withColumn(
+        "row_count", F.coalesce(F.col("row_count"), F.lit(1).cast("bigint"))
+    )
     grouped = base.groupBy("cost_center", month_of(F.col("incurred_on")).alias("month")).agg(
         F.sum(F.col("amount_usd") * F.col("row_count")).alias("total_spend"),
         F.sum("allocated_total").alias("allocated_total"),

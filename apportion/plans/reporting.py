@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from apportion.model import Dataset
 from apportion.operators import reports as R
 from apportion.plans.ledger import apply_allocations, recalculate_allocations
+from apportion.session import scratch_root
 from apportion.sources.store import TableStore
 
 # The nine standard reports, in the order they are produced.
@@ -48,19 +49,35 @@ def run_together(tasks: list[Callable[[], object]], workers: int = 4) -> list[ob
         return list(pool.map(lambda task: task(), tasks))
 
 
+# Reports built on the per-entry ledger totals, which report_pack computes once.
+ENTRY_LEVEL_REPORTS = {
+    "center_allocation_balance",
+    "center_allocation_variance",
+    "entry_allocation_status",
+    "allocation_gaps",
+}
+
+
 def report_pack(ds: Dataset, out_dir: str, workers: int = 4) -> DataFrame:
     """Write the nine standard reports under out_dir/<report>, replacing any
     earlier output, and return report, position and rows written.
 
     All reports are built on the same Dataset, whose DataFrames hold one
-    listing of the stored files, so they all see one snapshot.
+    listing of the stored files, so they all see one snapshot. The entries
+    with their ledger totals, shared by four reports, are written once to
+    the session's checkpoint folder and read back, so the entries and the
+    ledger are scanned and shuffled for them once, not four times.
     """
     spark = ds.entries.sparkSession
+    shared = scratch_root(spark, "report-pack-entry-level")
+    R.entry_level(ds).write.parquet(shared)
+    base = spark.read.parquet(shared)
 
     def write(name: str, build: Callable[[Dataset], DataFrame]) -> Callable[[], int]:
         def task() -> int:
             observation = Observation(name)
-            counted = build(ds).observe(observation, F.count(F.lit(1)).alias("rows"))
+            report = build(ds, base) if name in ENTRY_LEVEL_REPORTS else build(ds)
+            counted = report.observe(observation, F.count(F.lit(1)).alias("rows"))
             counted.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
             return int(observation.get["rows"])
 

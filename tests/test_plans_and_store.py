@@ -11,10 +11,12 @@ from apportion.operators import allocate as A
 from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.plans import batch
+from apportion.plans.reporting import STANDARD_REPORTS, report_pack
 from apportion.sources.store import TableStore
+from apportion.sources.tables import read_dataset
 
 from .builders import one_center
-from .conftest import data_dir
+from .conftest import assert_same_rows, data_dir, rows_of_spark
 
 
 def plan_text(frame) -> str:
@@ -112,3 +114,17 @@ def test_absent_ledger_reads_empty(spark, scratch):
     assert store.read("allocations").count() == 0
     assert R.entry_totals(store.read("allocations")).count() == 0
     assert A.pending_allocations(store.dataset()).count() == 0
+
+
+def test_report_pack_reads_back_each_report(spark, scratch):
+    ds = read_dataset(spark, data_dir("sf0.001"))
+    counts = {r.report: (r.position, r.row_count) for r in report_pack(ds, scratch).collect()}
+    assert [name for name, _ in STANDARD_REPORTS] == sorted(counts, key=lambda n: counts[n][0])
+    for name, build in STANDARD_REPORTS:
+        written = spark.read.parquet(f"{scratch}/{name}")
+        direct = build(ds)
+        assert written.schema.simpleString() == direct.schema.simpleString()
+        assert written.count() == counts[name][1]
+        assert_same_rows(rows_of_spark(written), rows_of_spark(direct))
+    again = {r.report: r.row_count for r in report_pack(ds, scratch).collect()}
+    assert again == {name: count for name, (_, count) in counts.items()}
