@@ -97,19 +97,32 @@ def _count_rows(frame: DataFrame, relation: str) -> DataFrame:
     )
 
 
-def row_counts(ds: Dataset) -> DataFrame:
-    """Row counts of centers, cohorts, the ledger and six audit reports."""
-    parts = [
-        _count_rows(ds.centers, "cost_centers"),
-        _count_rows(ds.cohorts, "program_cohorts"),
-        _count_rows(ds.ledger, "allocations"),
-    ] + [_count_rows(build(ds), name) for name, build in COUNTED_REPORTS]
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def report_row_counts(ds: Dataset) -> DataFrame:
+    """relation, row_count for the six audit reports, as one query: the
+    reports share their scans and shuffles of entries and ledger (Spark
+    reuses identical exchanges within a query)."""
+    return _union([_count_rows(build(ds), name) for name, build in COUNTED_REPORTS])
+
+
+def row_counts(ds: Dataset) -> DataFrame:
+    """Row counts of centers, cohorts, the ledger and six audit reports."""
+    return _union(
+        [
+            _count_rows(ds.centers, "cost_centers"),
+            _count_rows(ds.cohorts, "program_cohorts"),
+            _count_rows(ds.ledger, "allocations"),
+            report_row_counts(ds),
+        ]
+    )
+
+
 def smoke_run(store: TableStore, start: dt.date = SMOKE_START, end: dt.date = SMOKE_END) -> DataFrame:
     """End-to-end check: count the dimensions, extend and then recalculate
     the ledger for one range (each stored), and count the audit reports on
@@ -138,8 +151,8 @@ def smoke_run(store: TableStore, start: dt.date = SMOKE_START, end: dt.date = SM
         "center_allocation_variance": "variance_rows",
         "cohort_category_monthly": "cohort_category_rows",
     }
-    counts = run_together([lambda build=build: build(after).count() for _, build in COUNTED_REPORTS])
-    for (report, _), count in zip(COUNTED_REPORTS, counts):
-        measures.append((names[report], count))
+    counts = {r.relation: r.row_count for r in report_row_counts(after).collect()}
+    for report, _ in COUNTED_REPORTS:
+        measures.append((names[report], counts[report]))
     rows = [(name, position, int(count)) for position, (name, count) in enumerate(measures, start=1)]
     return spark.createDataFrame(rows, "measure string, position int, row_count bigint")
