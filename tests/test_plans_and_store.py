@@ -11,6 +11,7 @@ from apportion.operators import allocate as A
 from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.plans import batch
+from apportion.plans.cli import run
 from apportion.plans.reporting import STANDARD_REPORTS, report_pack
 from apportion.sources.store import TableStore
 from apportion.sources.tables import read_dataset
@@ -128,3 +129,17 @@ def test_report_pack_reads_back_each_report(spark, scratch):
         assert_same_rows(rows_of_spark(written), rows_of_spark(direct))
     again = {r.report: r.row_count for r in report_pack(ds, scratch).collect()}
     assert again == {name: count for name, (_, count) in counts.items()}
+
+
+def test_command_line_runs_the_ledger_jobs(spark, scratch):
+    base = data_dir("sf0.001")
+    store = f"{scratch}/store"
+    applied = run(spark, ["apply", "--store", store, "--base", base, "--start", "2025-08-01", "--end", "2025-10-31"])
+    again = run(spark, ["apply", "--store", store, "--base", base, "--start", "2025-08-01", "--end", "2025-10-31"])
+    assert applied["inserted_count"] >= 0 and again["inserted_count"] == 0
+    rebuilt = run(spark, ["recalculate", "--store", store, "--base", base, "--start", "2025-08-01", "--end", "2025-10-31"])
+    assert rebuilt["deleted_count"] >= applied["inserted_count"]
+    checks = run(spark, ["check", "--store", store, "--base", base])
+    assert checks["violations"]
+    pack = run(spark, ["report-pack", "--store", store, "--base", base, "--out", f"{scratch}/reports"])
+    assert len(pack["reports"]) == 9
