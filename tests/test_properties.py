@@ -69,3 +69,11 @@ def test_recalculation_keeps_rows_outside_the_range(ds):
     outside = ds.ledger.join(in_range, "cost_entry_id", "left_anti")
     assert_same_rows(rows_of_spark(kept), rows_of_spark(outside))
     assert kept.count() + deleted.count() == ds.ledger.count()
+
+
+def test_reports_register_as_sql_views(ds):
+    spark = ds.entries.sparkSession
+    names = R.register_views(ds)
+    assert len(names) == 10 and "v_cohort_monthly" in names
+    via_sql = spark.sql("SELECT * FROM v_cohort_monthly")
+    assert_same_rows(rows_of_spark(via_sql), rows_of_spark(R.cohort_monthly(ds)))
