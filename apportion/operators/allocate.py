@@ -332,3 +332,48 @@ def ledger_drift_by_month(ds: Dataset) -> DataFrame:
         F.col("current_total").cast("decimal(22,2)").alias("current_total"),
         (F.col("current_total") - F.col("stored_total")).cast("decimal(22,2)").alias("drift"),
     )
+
+
+def recalculation_impact_by_cohort(
+    ds: Dataset, start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END
+) -> DataFrame:
+    """Per cohort and month of [start, end]: the money the ledger holds now for
+    entries dated in range and the money recalculation would give, the
+    cohort-side view of recalculation_preview. Nothing is written."""
+    in_range = entries_in_range(ds.entries, start, end).select(
+        F.col("id").alias("cost_entry_id"), month_of(F.col("incurred_on")).alias("month")
+    )
+    stored = (
+        ds.ledger.select("cost_entry_id", "cohort_id", F.col("allocated_amount").alias("ledger_amount"))
+        .join(in_range, "cost_entry_id", "inner")
+        .groupBy("cohort_id", "month")
+        .agg(F.sum("ledger_amount").alias("ledger_total"))
+    )
+    fresh = (
+        range_matches(ds, start, end, entry_columns=("incurred_on",))
+        .groupBy("cohort_id", month_of(F.col("incurred_on")).alias("month"))
+        .agg(F.sum("allocated_amount").alias("recalculated_total"))
+    )
+    zero = F.lit(0).cast("decimal(22,2)")
+    both = stored.join(fresh, ["cohort_id", "month"], "full")
+    return both.select(
+        "cohort_id",
+        "month",
+        F.coalesce(F.col("ledger_total"), zero).cast("decimal(22,2)").alias("ledger_total"),
+        F.coalesce(F.col("recalculated_total"), zero).cast("decimal(22,2)").alias("recalculated_total"),
+        (F.coalesce(F.col("recalculated_total"), zero) - F.coalesce(F.col("ledger_total"), zero))
+        .cast("decimal(22,2)")
+        .alias("delta"),
+    )
+
+
+def late_entry_months(ds: Dataset, since: dt.datetime) -> DataFrame:
+    """Per expense month, the entries recorded after `since` (the last ledger
+    run) and their money: the months that late entries reopen."""
+    late = ds.entries.where(F.col("created_at") > F.lit(since).cast("timestamp"))
+    return late.groupBy(month_of(F.col("incurred_on")).alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("amount_usd").cast("decimal(22,2)").alias("amount_total"),
+        F.min("created_at").alias("first_recorded"),
+        F.max("created_at").alias("last_recorded"),
+    )

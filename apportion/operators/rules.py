@@ -189,3 +189,25 @@ def rounding_residuals(ds: Dataset) -> DataFrame:
         F.col("shares_total").cast("decimal(22,2)").alias("shares_total"),
         (F.col("amount_usd") - F.col("shares_total")).cast("decimal(22,2)").alias("residual"),
     )
+
+
+def center_rule_history(ds: Dataset) -> DataFrame:
+    """Per center, each change of its rule set over time: the interval from
+    effective_rule_coverage with the percent total and rule count of the
+    interval before it (null for the first, or after a gap with no rules).
+
+    The window runs over one center's intervals, a number bounded by the
+    center's rule edges."""
+    intervals = effective_rule_coverage(ds)
+    ordered = Window.partitionBy("center_id").orderBy("valid_from")
+    previous_to = F.lag("valid_to").over(ordered)
+    adjacent = previous_to.isNotNull() & (F.date_add(previous_to, 1) == F.col("valid_from"))
+    return intervals.select(
+        "center_id",
+        "valid_from",
+        "valid_to",
+        "rule_count",
+        "total_percent",
+        F.when(adjacent, F.lag("rule_count").over(ordered)).alias("previous_rule_count"),
+        F.when(adjacent, F.lag("total_percent").over(ordered)).alias("previous_total_percent"),
+    )

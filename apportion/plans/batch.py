@@ -23,6 +23,9 @@ from apportion.sources.tables import dataset_row_counts, read_dataset, read_feed
 
 Date = dt.date | None
 
+# When the ledger was last extended; entries recorded later are late.
+LATE_SINCE = dt.datetime(2026, 1, 20, 6, 0, tzinfo=dt.timezone.utc)
+
 
 def compute_shares(spark: SparkSession, root: str, start: Date = A.DEFAULT_START, end: Date = A.DEFAULT_END) -> DataFrame:
     return A.compute_shares(read_dataset(spark, root), start, end)
@@ -206,3 +209,15 @@ def cohort_term_utilisation(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     return A.ledger_drift_by_month(read_dataset(spark, root))
+
+
+def recalculation_impact_by_cohort(spark: SparkSession, root: str, start: Date = A.DEFAULT_START, end: Date = A.DEFAULT_END) -> DataFrame:
+    return A.recalculation_impact_by_cohort(read_dataset(spark, root), start, end)
+
+
+def late_entry_months(spark: SparkSession, root: str) -> DataFrame:
+    return A.late_entry_months(read_dataset(spark, root), LATE_SINCE)
+
+
+def center_rule_history(spark: SparkSession, root: str) -> DataFrame:
+    return RU.center_rule_history(read_dataset(spark, root))
