@@ -26,7 +26,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import BROADCAST_MAX_ROWS, SCHEMAS, STORED_TABLES, Dataset
-from apportion.sources.files import child_names, path_exists
+from apportion.sources.files import child_names, copy_into, path_exists
 from apportion.sources.tables import empty_table, table_path
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -106,10 +106,20 @@ class TableStore:
             return
         self._conform(name, rows).write.mode("append").parquet(path)
 
+    def adopt(self, name: str, source: str) -> int:
+        """Make existing Parquet files (one file or a folder) the table's next
+        version by copying their bytes; no Spark job runs. The files must
+        hold the table's declared columns, which reads then apply."""
+        version = self._next_version(name)
+        copy_into(self.spark, source, self._version_path(name, version))
+        return version
+
+    def _next_version(self, name: str) -> int:
+        existing = [int(m.group(1)) for m in map(_VERSION.match, child_names(self.spark, self._table_dir(name))) if m]
+        return max(existing + [0]) + 1
+
     def replace(self, name: str, rows: DataFrame) -> int:
         """Write rows as the table's next version; returns its number."""
-        versions = self.versions(name)
-        existing = [int(m.group(1)) for m in map(_VERSION.match, child_names(self.spark, self._table_dir(name))) if m]
-        version = max(existing + versions + [0]) + 1
+        version = self._next_version(name)
         self._conform(name, rows).write.mode("errorifexists").parquet(self._version_path(name, version))
         return version

@@ -143,3 +143,14 @@ def test_command_line_runs_the_ledger_jobs(spark, scratch):
     assert checks["violations"]
     pack = run(spark, ["report-pack", "--store", store, "--base", base, "--out", f"{scratch}/reports"])
     assert len(pack["reports"]) == 9
+
+
+def test_adopted_files_read_as_the_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    source = f"{data_dir('sf0.001')}/allocations.parquet"
+    assert store.adopt("allocations", source) == 1
+    assert_same_rows(rows_of_spark(store.read("allocations")), rows_of_spark(spark.read.parquet(source)))
+    before = store.read("allocations").count()
+    store.append("allocations", store.read("allocations").limit(3))
+    assert store.read("allocations").count() == before + 3
+    assert store.versions("allocations") == [1]
