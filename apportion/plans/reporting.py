@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ from apportion.model import Dataset
 from apportion.operators import reports as R
 from apportion.plans.ledger import apply_allocations, recalculate_allocations
 from apportion.session import scratch_root
+from apportion.sources.files import child_names, path_exists
 from apportion.sources.store import TableStore
 
 # The nine standard reports, in the order they are produced.
@@ -38,6 +40,8 @@ COUNTED_REPORTS: list[tuple[str, Callable[[Dataset], DataFrame]]] = [
     ("cohort_category_monthly", R.cohort_category_monthly),
 ]
 
+_RUN = re.compile(r"^run-(\d{6})$")
+
 SMOKE_START = dt.date(2025, 8, 1)
 SMOKE_END = dt.date(2025, 10, 31)
 
@@ -58,9 +62,35 @@ ENTRY_LEVEL_REPORTS = {
 }
 
 
+def _run_number(name: str) -> int | None:
+    match = _RUN.match(name)
+    return int(match.group(1)) if match else None
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest run folder under out_dir in which all nine reports
+    committed; earlier runs are superseded."""
+    runs = sorted((n for n in map(_run_number, child_names(spark, out_dir)) if n is not None), reverse=True)
+    for number in runs:
+        folder = f"{out_dir.rstrip('/')}/run-{number:06d}"
+        if all(path_exists(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STANDARD_REPORTS):
+            return folder
+    return None
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One report as the newest complete run wrote it."""
+    folder = current_run(spark, out_dir)
+    if folder is None:
+        raise FileNotFoundError(f"no complete report run under {out_dir}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def report_pack(ds: Dataset, out_dir: str, workers: int = 4) -> DataFrame:
-    """Write the nine standard reports under out_dir/<report>, replacing any
-    earlier output, and return report, position and rows written.
+    """Write the nine standard reports under a new run folder of out_dir
+    (out_dir/run-<n>/<report>) and return report, position and rows written.
+    A rerun writes the next run, which then replaces the earlier output for
+    readers (read_report); nothing earlier is deleted.
 
     All reports are built on the same Dataset, whose DataFrames hold one
     listing of the stored files, so they all see one snapshot. The entries
@@ -69,6 +99,8 @@ def report_pack(ds: Dataset, out_dir: str, workers: int = 4) -> DataFrame:
     ledger are scanned and shuffled for them once, not four times.
     """
     spark = ds.entries.sparkSession
+    numbers = [n for n in map(_run_number, child_names(spark, out_dir)) if n is not None]
+    run_folder = f"{out_dir.rstrip('/')}/run-{max(numbers + [0]) + 1:06d}"
     shared = scratch_root(spark, "report-pack-entry-level")
     R.entry_level(ds).write.parquet(shared)
     base = spark.read.parquet(shared)
@@ -78,7 +110,7 @@ def report_pack(ds: Dataset, out_dir: str, workers: int = 4) -> DataFrame:
             observation = Observation(name)
             report = build(ds, base) if name in ENTRY_LEVEL_REPORTS else build(ds)
             counted = report.observe(observation, F.count(F.lit(1)).alias("rows"))
-            counted.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+            counted.write.mode("errorifexists").parquet(f"{run_folder}/{name}")
             return int(observation.get["rows"])
 
         return task

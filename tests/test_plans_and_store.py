@@ -12,7 +12,7 @@ from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.plans import batch
 from apportion.plans.cli import run
-from apportion.plans.reporting import STANDARD_REPORTS, report_pack
+from apportion.plans.reporting import STANDARD_REPORTS, current_run, read_report, report_pack
 from apportion.sources.store import TableStore
 from apportion.sources.tables import read_dataset
 
@@ -122,13 +122,15 @@ def test_report_pack_reads_back_each_report(spark, scratch):
     counts = {r.report: (r.position, r.row_count) for r in report_pack(ds, scratch).collect()}
     assert [name for name, _ in STANDARD_REPORTS] == sorted(counts, key=lambda n: counts[n][0])
     for name, build in STANDARD_REPORTS:
-        written = spark.read.parquet(f"{scratch}/{name}")
+        written = read_report(spark, scratch, name)
         direct = build(ds)
         assert written.schema.simpleString() == direct.schema.simpleString()
         assert written.count() == counts[name][1]
         assert_same_rows(rows_of_spark(written), rows_of_spark(direct))
+    first_run = current_run(spark, scratch)
     again = {r.report: r.row_count for r in report_pack(ds, scratch).collect()}
     assert again == {name: count for name, (_, count) in counts.items()}
+    assert current_run(spark, scratch) != first_run
 
 
 def test_command_line_runs_the_ledger_jobs(spark, scratch):
