@@ -23,9 +23,6 @@ from apportion.sources.tables import dataset_row_counts, read_dataset, read_feed
 
 Date = dt.date | None
 
-# When the ledger was last extended; entries recorded later are late.
-LATE_SINCE = dt.datetime(2026, 1, 20, 6, 0, tzinfo=dt.timezone.utc)
-
 
 def compute_shares(spark: SparkSession, root: str, start: Date = A.DEFAULT_START, end: Date = A.DEFAULT_END) -> DataFrame:
     return A.compute_shares(read_dataset(spark, root), start, end)
@@ -216,7 +213,7 @@ def recalculation_impact_by_cohort(spark: SparkSession, root: str, start: Date =
 
 
 def late_entry_months(spark: SparkSession, root: str) -> DataFrame:
-    return A.late_entry_months(read_dataset(spark, root), LATE_SINCE)
+    return A.late_entry_months(read_dataset(spark, root), A.DEFAULT_LATE_SINCE)
 
 
 def center_rule_history(spark: SparkSession, root: str) -> DataFrame:
