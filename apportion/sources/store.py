@@ -108,7 +108,9 @@ class TableStore:
 
     def adopt(self, name: str, source: str) -> int:
         """Make existing Parquet files (one file or a folder) the table's next
-        version by copying their bytes; no Spark job runs. The files must
+        version by copying their bytes; no Spark job runs. The copy passes
+        through this process, so it suits bootstrapping tables of modest
+        size; large tables are better written with replace. The files must
         hold the table's declared columns, which reads then apply."""
         version = self._next_version(name)
         copy_into(self.spark, source, self._version_path(name, version))

@@ -9,8 +9,9 @@ from apportion.model import BROADCAST_MAX_ROWS, LEDGER, SCHEMAS, STORED_TABLES,
 from apportion.sources.files import path_exists
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """<root>/<table>.<format>, the layout of a folder of plain tables."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -28,14 +29,14 @@ def read_dataset(
     fmt: str = "parquet",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> Dataset:
-    """The five stored tables under root, each at <root>/<table>.parquet.
+    """The five stored tables under root, each at <root>/<table>.<fmt>.
 
     A ledger that has not been written yet reads as an empty table of the
     declared type. Rows are not filtered, deduplicated or repaired.
     """
     frames = {}
     for name in STORED_TABLES:
-        path = table_path(root, name)
+        path = table_path(root, name, fmt)
         if name == LEDGER and not path_exists(spark, path):
             frames[name] = empty_table(spark, name)
         else:
@@ -52,7 +53,7 @@ def read_dataset(
 
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A loader feed (center_feed, cohort_feed, entry_feed or rule_feed)."""
-    return read_table(spark, table_path(root, name), name, fmt)
+    return read_table(spark, table_path(root, name, fmt), name, fmt)
 
 
 def dataset_row_counts(ds: Dataset) -> DataFrame:
