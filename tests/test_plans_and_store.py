@@ -156,3 +156,13 @@ def test_adopted_files_read_as_the_table(spark, scratch):
     store.append("allocations", store.read("allocations").limit(3))
     assert store.read("allocations").count() == before + 3
     assert store.versions("allocations") == [1]
+
+
+def test_dataset_reads_other_formats(spark, scratch):
+    source = read_dataset(spark, data_dir("sf0.001"))
+    for name in ("cost_centers", "program_cohorts", "cost_entries", "allocation_rules", "allocations"):
+        source.table(name).write.json(f"{scratch}/{name}.json")
+    copy = read_dataset(spark, scratch, fmt="json")
+    for name in ("cost_centers", "program_cohorts", "cost_entries", "allocation_rules", "allocations"):
+        assert copy.table(name).schema == source.table(name).schema
+    assert_same_rows(rows_of_spark(R.allocation_gaps(copy)), rows_of_spark(R.allocation_gaps(source)))
