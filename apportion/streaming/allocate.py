@@ -38,7 +38,8 @@ def read_entry_stream(spark: SparkSession, folder: str, files_per_trigger: int =
 def start_stream_allocation(
     ds: Dataset, entry_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start allocating arriving entries; shares go to sink/epoch=<n>."""
+    """Start allocating arriving entries; each epoch's shares go to one
+    committed attempt folder under sink/epoch=<n>."""
 
     def run(entries: DataFrame, epoch_id: int) -> None:
         write_epoch(best_share_per_pair(rule_matches(ds, entries), ds.is_small(RULES)), sink, epoch_id)
