@@ -3,8 +3,8 @@
 Each is a stateful streaming aggregation in update mode: Spark keeps the
 running totals in its state store, partitioned by the report key, and after
 every micro-batch the rows of the keys that changed are published to a new
-attempt folder under sink/epoch=<n> (see sinks). The checkpoint holds state and progress together, so a
-restart counts no row twice. Nothing is dropped for lateness: a late entry
+attempt folder under sink/epoch=<n> (see sinks). The checkpoint holds state
+and progress together, so a restart counts no row twice. Nothing is dropped for lateness: a late entry
 updates its old month. The current report is the newest published row per
 key (latest_per_key).
 """
