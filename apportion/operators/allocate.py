@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apportion.functions import in_force, month_of, share_amount
+from apportion.functions import in_force, month_of, share_amount, utc_date
 from apportion.model import CENTERS, RULES, Dataset
 from apportion.operators.joins import join_dimension
 
@@ -371,11 +371,12 @@ def recalculation_impact_by_cohort(
 
 def late_entry_months(ds: Dataset, since: dt.datetime) -> DataFrame:
     """Per expense month, the entries recorded after `since` (the last ledger
-    run) and their money: the months that late entries reopen."""
+    run), their money, and the UTC dates of the first and last of them: the
+    months that late entries reopen."""
     late = ds.entries.where(F.col("created_at") > F.lit(since).cast("timestamp"))
     return late.groupBy(month_of(F.col("incurred_on")).alias("month")).agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum("amount_usd").cast("decimal(22,2)").alias("amount_total"),
-        F.min("created_at").alias("first_recorded"),
-        F.max("created_at").alias("last_recorded"),
+        utc_date(F.min("created_at")).alias("first_recorded_on"),
+        utc_date(F.max("created_at")).alias("last_recorded_on"),
     )
