@@ -380,3 +380,24 @@ def late_entry_months(ds: Dataset, since: dt.datetime) -> DataFrame:
         utc_date(F.min("created_at")).alias("first_recorded_on"),
         utc_date(F.max("created_at")).alias("last_recorded_on"),
     )
+
+
+def entry_share_detail(ds: Dataset) -> DataFrame:
+    """Per (entry, cohort) pair that today's rules give or the ledger holds:
+    the current best share (null when no rule gives one) beside the stored
+    total and row count (null and 0 when the ledger has none). The row-level
+    view behind stale_allocations and pending_allocations."""
+    current = best_share_per_pair(rule_matches(ds, ds.entries), ds.is_small(RULES)).select(
+        "cost_entry_id", "cohort_id", F.col("allocated_amount").alias("current_amount")
+    )
+    stored = ds.ledger.groupBy("cost_entry_id", "cohort_id").agg(
+        F.sum("allocated_amount").cast("decimal(22,2)").alias("stored_total"),
+        F.count(F.lit(1)).alias("stored_rows"),
+    )
+    return current.join(stored, ["cost_entry_id", "cohort_id"], "full").select(
+        "cost_entry_id",
+        "cohort_id",
+        "current_amount",
+        "stored_total",
+        F.coalesce(F.col("stored_rows"), F.lit(0).cast("bigint")).alias("stored_rows"),
+    )

@@ -492,3 +492,15 @@ def cohort_term_utilisation(ds: Dataset) -> DataFrame:
         F.count_if(inside).alias("in_term_rows"),
         F.count_if(~inside).alias("out_of_term_rows"),
     )
+
+
+def vendor_monthly(ds: Dataset) -> DataFrame:
+    """Spend and entry rows per folded vendor key and expense month, to
+    follow suppliers over time whatever their spelling."""
+    return (
+        ds.entries.select(
+            folded_text("vendor").alias("vendor_key"), month_of(F.col("incurred_on")).alias("month"), "amount_usd"
+        )
+        .groupBy("vendor_key", "month")
+        .agg(F.count(F.lit(1)).alias("entries"), to_money_sum(F.sum("amount_usd")).alias("total_spend"))
+    )

@@ -218,3 +218,11 @@ def late_entry_months(spark: SparkSession, root: str) -> DataFrame:
 
 def center_rule_history(spark: SparkSession, root: str) -> DataFrame:
     return RU.center_rule_history(read_dataset(spark, root))
+
+
+def vendor_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return R.vendor_monthly(read_dataset(spark, root))
+
+
+def entry_share_detail(spark: SparkSession, root: str) -> DataFrame:
+    return A.entry_share_detail(read_dataset(spark, root))
