@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,12 +61,17 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
 
     Jobs that need intermediate tables (to cut lineage, or to stage data) write
     them here, so that every executor sees them and a lost executor loses
-    nothing that the job cannot reread.
+    nothing that the job cannot reread. Where spark.checkpoint.dir is unset, a
+    temporary folder serves a session whose executors all run in this process;
+    on a cluster other machines could not read it, so that is an error.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "tables need a shared folder"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write intermediate "
+                "tables need a folder that all executors share"
+            )
+        base = tempfile.mkdtemp(prefix="apportion-")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
