@@ -31,6 +31,8 @@ PLACE_BITS = 20
 # Labelled texts, at most about so many, that fit the three weights of the score.
 CALIBRATION_TEXTS = 20_000
 TOXIC_FROM = 0.3
+# Score from which a corpus is better off without a document.
+REJECTED_FROM = 0.5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
