@@ -28,6 +28,9 @@ END_ID = 2
 # Documents of one shard, on average.
 SHARD_DOCUMENTS = 1000
 _K1, _B = 1.2, 0.75
+# Token ids that more than this share of a shard's documents hold tell little
+# about a document, and are no search terms.
+COMMON = 0.2
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -37,17 +40,22 @@ class LexicalIndex:
 
     def __init__(self, documents: list[np.ndarray]) -> None:
         lengths = np.array([len(x) for x in documents])
-        pairs = np.concatenate(documents).astype(np.int64) * len(documents) + np.repeat(np.arange(len(documents)), lengths)
-        pairs, times = np.unique(pairs, return_counts=True)
-        term, self.document = np.divmod(pairs, len(documents))
-        _, where, found = np.unique(term, return_inverse=True, return_counts=True)
-        self.first = np.concatenate([[0], np.cumsum(found)])
-        rarity = np.log1p((len(documents) - found + 0.5) / (found + 0.5))
+        count = len(documents)
+        pairs = np.concatenate(documents).astype(np.int64) * count + np.repeat(np.arange(count), lengths)
+        pairs.sort()
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times = np.diff(first, append=len(pairs))
+        term, self.document = np.divmod(pairs[first], count)
+        new = np.diff(term, prepend=-1) > 0
+        self.first = np.append(np.flatnonzero(new), len(term))
+        where, found = np.cumsum(new) - 1, np.diff(self.first)
+        rarity = np.log1p((count - found + 0.5) / (found + 0.5))
         norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
         self.weight = rarity[where] * times * (_K1 + 1) / (times + norm[self.document])
-        order = np.argsort(self.document, kind="stable")
-        self.terms = np.split(where[order], np.cumsum(np.bincount(self.document, minlength=len(documents)))[:-1])
-        self.size = len(documents)
+        order = np.argsort(self.document.astype(np.uint32), kind="stable")
+        order = order[found[where[order]] <= max(1, COMMON * count)]
+        self.terms = np.split(where[order], np.cumsum(np.bincount(self.document[order], minlength=count))[:-1])
+        self.size = count
 
     def scores(self, document: int) -> np.ndarray:
         """How well each document matches the words of the given one."""

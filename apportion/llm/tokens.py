@@ -10,16 +10,20 @@ spacing or punctuation are cut at fewer places or encoded whole.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 
-# Cached parts per process: about 170 bytes each.
-CACHED_PARTS = 600_000
+# Cached parts per process: about 200 bytes each.
+CACHED_PARTS = 1_400_000
 _SEPARATOR = " \x01"
+_IN_A_ROW = 50
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _MARK_AFTER_MARK = re.compile(r"[,.](?<![^\W_].)")
 
@@ -34,6 +38,15 @@ def _parts(text: str) -> list[str] | None:
     return text.split("\x00")
 
 
+def _gaps(ids: list[bytes | None]) -> Iterator[int]:
+    """Where ids has None, without a Python step for the rest."""
+    at = -1
+    with suppress(ValueError):
+        while True:
+            at = ids.index(None, at + 1)
+            yield at
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in folder (default: TOKENIZER_DIR).
 
@@ -63,11 +76,12 @@ class Encoder:
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
     def _fresh(self, parts: list[str]) -> dict[str, bytes]:
-        """Encode parts in one go: in a row, with a separator after each."""
+        """Encode parts, many in a row, with a separator after each."""
         if not parts:
             return {}
-        row = self.tokenizer.encode_batch_fast([self._separator.join([*parts, ""])], add_special_tokens=False)
-        ids = np.array(row[0].ids, self.dtype)
+        rows = [self._separator.join([*parts[k : k + _IN_A_ROW], ""]) for k in range(0, len(parts), _IN_A_ROW)]
+        found = self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, self.dtype) for x in found])
         ends = np.flatnonzero(ids == self._separator_ids[-1]) + 1
         data, width, tail = ids.tobytes(), self.dtype.itemsize, len(self._separator_ids)
         starts = [0, *ends[:-1].tolist()]
@@ -75,23 +89,27 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of self.dtype."""
+        # Millions of short-lived list items would set off useless collections.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = [_parts(x) for x in texts]
+        whole = iter(self._whole([x for x, parts in zip(texts, split) if parts is None]))
         known = self._known
         found = [None if parts is None else list(map(known.get, parts)) for parts in split]
-        new = {x for parts, ids in zip(split, found) if parts and None in ids for x, i in zip(parts, ids) if i is None}
-        fresh = self._fresh(list(new))
+        gaps = [(ids, k, parts[k]) for parts, ids in zip(split, found) if parts for k in _gaps(ids)]
+        new = self._fresh(list({part for _, _, part in gaps}))
+        for ids, k, part in gaps:
+            ids[k] = new[part]
         if len(known) + len(new) <= CACHED_PARTS:
-            known.update(fresh)
-        whole = iter(self._whole([x for x, parts in zip(texts, split) if parts is None]))
-        out = []
-        for parts, ids in zip(split, found):
-            if parts is None:
-                out.append(next(whole))
-                continue
-            if None in ids:
-                ids = [fresh[x] if i is None else i for x, i in zip(parts, ids)]
-            out.append(b"".join(ids))
-        return out
+            known.update(new)
+        return [next(whole) if ids is None else b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=2)
