@@ -37,6 +37,9 @@ ANCHOR = 16
 # Suffixes in a group after each cut.
 WIDTHS = (32, 4, 1)
 
+# Bytes of text worked on together; each takes about a hundred bytes of memory.
+SLICE = 1 << 20
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = "core long, hull long, doc long, start int, count int, anchor int"
 _COMPARED = _GROUP + ", same boolean, near boolean, edge int, part int"
@@ -95,7 +98,7 @@ def _batch(core: np.ndarray, hull: np.ndarray, *rest: np.ndarray) -> pa.RecordBa
 
 def _first_groups(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             data, offsets = text_bytes(batch.column("text"))
             first, last, anchor = anchored_groups(data, offsets, length)
             text, eights = np.searchsorted(offsets, first, "right") - 1, _eights(data)
@@ -111,7 +114,7 @@ def _smaller_groups(texts: DataFrame, groups: DataFrame, width: int, length: int
     core_length = (length - width) // 8 * 8 if width > 1 else length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             data, offsets = text_bytes(batch.column("text"))
             groups = batch.column("groups")
             text = np.repeat(np.arange(batch.num_rows), groups.value_lengths().to_numpy())
@@ -228,7 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = stored(repeated_runs(texts.select("doc", "text"), length), "repeated-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             rows = []
             every = zip(*(batch.column(x).to_pylist() for x in ("text", "starts", "ends")))
             for text, starts, ends in every:
