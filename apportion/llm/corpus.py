@@ -17,7 +17,7 @@ from apportion.session import scratch_root
 BROADCAST_ROWS = 500_000
 
 # Bytes of text that one vectorised step works on.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -124,7 +124,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, least: float) ->
     Jaccard similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_a"):
+        for batch in text_slices(text_slices(batches, "text_a"), "text_b"):
             sides = [weight_units(batch.column(name), size) for name in ("text_a", "text_b")]
             pair = np.concatenate([np.repeat(np.arange(batch.num_rows), np.diff(begin)) for _, begin in sides])
             keys = mix(np.concatenate([units for units, _ in sides]) ^ mix(pair.astype(np.uint64) + _STEP))
