@@ -77,6 +77,11 @@ class Encoder:
 
     def _fresh(self, parts: list[str]) -> dict[str, bytes]:
         """Encode parts, many in a row, with a separator after each."""
+        # Right after a separator, 's and the like would not be one piece.
+        alone = [x for x in parts if x.startswith("'")]
+        if alone:
+            rest = [x for x in parts if not x.startswith("'")]
+            return dict(zip(alone, self._whole(alone))) | self._fresh(rest)
         if not parts:
             return {}
         rows = [self._separator.join([*parts[k : k + _IN_A_ROW], ""]) for k in range(0, len(parts), _IN_A_ROW)]
