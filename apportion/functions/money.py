@@ -70,14 +70,14 @@ def coverage_status(total_percent: Column) -> Column:
 def allocation_percent(total: Column, amount: Column) -> Column:
     """total / amount * 100, computed exactly and rounded once to 2 places.
 
-    Decimal division would round its quotient before our rounding; integer
-    division on cents does not: |q| = (2*|T|*10000 + |A|) div (2*|A|), where
+    Decimal division would round its quotient before our rounding; taking the
+    remainder off first, on cents, does not: |q| = (2*|T|*10000 + |A|) div (2*|A|), where
     T and A are total and amount in cents and q is in hundredths of a
     percent. Halves round away from zero. 0 when the amount is 0.
     """
     numerator = F.abs(total) * F.lit(2_000_000) + F.abs(amount) * F.lit(100)
     denominator = F.abs(amount) * F.lit(200)
-    magnitude = F.call_function("div", numerator, denominator)
+    magnitude = (numerator - numerator % denominator) / denominator
     signed = F.when((total < 0) != (amount < 0), -magnitude).otherwise(magnitude)
     percent = (signed.cast("decimal(36,0)") * F.lit(CENT)).cast("decimal(38,2)")
     zero = F.lit(Decimal("0.00")).cast("decimal(38,2)")

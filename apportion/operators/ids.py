@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 1_000_000
+# Fixed, so that the ids don't depend on the session's settings.
+BUCKETS = 2048
 
 
 def next_id_base(existing: DataFrame, column: str = "id") -> int:
@@ -31,7 +33,7 @@ def assign_ids(
     rows: DataFrame,
     base: int,
     id_column: str = "id",
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
     chunk_rows: int = CHUNK_ROWS,
     distinct_rows: bool = False,
 ) -> DataFrame:
@@ -40,10 +42,6 @@ def assign_ids(
     distinct_rows=True tells that no two rows are equal (shares keyed by
     entry and cohort, say), which saves combining copies first.
     """
-    spark = rows.sparkSession
-    if buckets is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(64, 4 * partitions)
     columns = rows.columns
     if distinct_rows:
         distinct = rows.withColumn("_copies", F.lit(1).cast("bigint"))

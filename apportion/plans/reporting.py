@@ -40,7 +40,7 @@ COUNTED_REPORTS: list[tuple[str, Callable[[Dataset], DataFrame]]] = [
     ("cohort_category_monthly", R.cohort_category_monthly),
 ]
 
-_RUN = re.compile(r"^run-(\d{6})$")
+_RUN = re.compile(r"^run-(\d{6,})$")
 
 SMOKE_START = dt.date(2025, 8, 1)
 SMOKE_END = dt.date(2025, 10, 31)

@@ -24,23 +24,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
-def copy_into(spark: SparkSession, source: str, folder: str) -> None:
-    """Copy a file, or the visible files of a folder, into folder as they are
-    (bytes, not rows), then mark the folder complete with _SUCCESS the way
-    Spark's committer does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_fs, src = _fs_and_path(spark, source)
-    dst_fs, dst = _fs_and_path(spark, folder)
-    dst_fs.mkdirs(dst)
-    if src_fs.getFileStatus(src).isDirectory():
-        files = [st.getPath() for st in src_fs.listStatus(src) if st.isFile()]
-        files = [f for f in files if not f.getName().startswith(("_", "."))]
-    else:
-        files = [src]
-    for path in files:
-        target = jvm.org.apache.hadoop.fs.Path(dst, path.getName())
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, path, dst_fs, target, False, conf)
-    dst_fs.create(jvm.org.apache.hadoop.fs.Path(dst, "_SUCCESS"), True).close()

@@ -1,19 +1,19 @@
 """A folder of stored tables that jobs can append to or replace.
 
-Each table lives in <root>/<table>/ as numbered version folders
-(v000001, v000002, ...), each a plain Parquet dataset. Spark's file
-committer writes _SUCCESS only when a write job commits, so a version
-without it is an unfinished write and readers skip it.
+Each table lives in <root>/<table>/ as numbered versions (v000001, ...), and
+each version as numbered parts (p000001, ...), plain Parquet folders that one
+write job filled. Spark's file committer writes _SUCCESS only when a job
+commits, and readers take only parts that have it, so they see all rows of a
+write or none.
 
-* append adds files to the newest version; stored files are never rewritten.
-* replace writes the whole table as the next version. Readers switch to it
-  only once it has committed, so they never see a mix of old and new rows or
-  an empty table, and a failed replace leaves the old version current.
+* append adds a part to the newest version; stored files are never rewritten.
+* replace writes the whole table as the first part of the next version.
+  Readers switch to it once it has committed, and a failed replace leaves the
+  old version current.
 
 A store may name a read-only base folder of plain tables
-(<base>/<table>.parquet): a table the store has never written reads from
-there, so a store can start from delivered tables and hold only what its
-jobs change.
+(<base>/<table>.parquet). A table that was never replaced reads from there,
+in place, together with the parts appended to it (version v000000).
 
 One writer per table at a time is assumed. Old versions are left in place
 for readers still holding them.
@@ -22,14 +22,16 @@ for readers still holding them.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import BROADCAST_MAX_ROWS, SCHEMAS, STORED_TABLES, Dataset
-from apportion.sources.files import child_names, copy_into, path_exists
+from apportion.sources.files import child_names, path_exists
 from apportion.sources.tables import empty_table, table_path
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
+_PART = re.compile(r"^p(\d{6,})$")
 
 
 class TableStore:
@@ -48,35 +50,46 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
-        found = []
-        for child in child_names(self.spark, self._table_dir(name)):
-            match = _VERSION.match(child)
-            if match and path_exists(self.spark, f"{self._table_dir(name)}/{child}/_SUCCESS"):
-                found.append(int(match.group(1)))
-        return sorted(found)
+    def _numbers(self, folder: str, pattern: re.Pattern) -> list[int]:
+        return sorted(int(m.group(1)) for m in map(pattern.match, child_names(self.spark, folder)) if m)
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self._table_dir(name)}/v{version:06d}"
 
+    def _parts(self, name: str, version: int) -> list[str]:
+        """Folders of a version's committed writes, oldest first."""
+        folder = self._version_path(name, version)
+        parts = [f"{folder}/p{number:06d}" for number in self._numbers(folder, _PART)]
+        return [part for part in parts if path_exists(self.spark, f"{part}/_SUCCESS")]
+
+    def versions(self, name: str) -> list[int]:
+        """Committed versions that hold the whole table, oldest first."""
+        return [v for v in self._numbers(self._table_dir(name), _VERSION) if v and self._parts(name, v)]
+
     def current_path(self, name: str) -> str | None:
+        """Folder of the newest whole version; None if the table was never replaced."""
         versions = self.versions(name)
         return self._version_path(name, versions[-1]) if versions else None
 
+    def _current_version(self, name: str) -> int:
+        return max(self.versions(name), default=0)
+
     def read(self, name: str) -> DataFrame:
-        """The newest committed version with its declared schema; a table
+        """The table as last committed, with its declared schema; a table
         never written reads as empty."""
-        path = self.current_path(name)
-        if path is None and self.base and path_exists(self.spark, table_path(self.base, name)):
-            path = table_path(self.base, name)
+        version = self._current_version(name)
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        found = []
+        if not version and self.base and path_exists(self.spark, table_path(self.base, name)):
+            found.append(reader.parquet(table_path(self.base, name)))
+        parts = self._parts(name, version)
+        if parts:
+            found.append(reader.parquet(*parts))
+        if found:
+            return reduce(DataFrame.unionByName, found)
         if name not in SCHEMAS:
-            if path is None:
-                raise FileNotFoundError(f"{self._table_dir(name)} has no committed version")
-            return self.spark.read.parquet(path)
-        if path is None:
-            return empty_table(self.spark, name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            raise FileNotFoundError(f"{self._table_dir(name)} has no committed version")
+        return empty_table(self.spark, name)
 
     def dataset(self) -> Dataset:
         tables = {name: self.read(name) for name in STORED_TABLES}
@@ -96,32 +109,13 @@ class TableStore:
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows as new files of the newest version. A table still read
-        from the base folder is first written into the store with the rows."""
-        path = self.current_path(name)
-        if path is None:
-            if name in SCHEMAS:
-                rows = self._conform(name, self.read(name)).unionByName(self._conform(name, rows))
-            self.replace(name, rows)
-            return
-        self._conform(name, rows).write.mode("append").parquet(path)
-
-    def adopt(self, name: str, source: str) -> int:
-        """Make existing Parquet files (one file or a folder) the table's next
-        version by copying their bytes; no Spark job runs. The copy passes
-        through this process, so it suits bootstrapping tables of modest
-        size; large tables are better written with replace. The files must
-        hold the table's declared columns, which reads then apply."""
-        version = self._next_version(name)
-        copy_into(self.spark, source, self._version_path(name, version))
-        return version
-
-    def _next_version(self, name: str) -> int:
-        existing = [int(m.group(1)) for m in map(_VERSION.match, child_names(self.spark, self._table_dir(name))) if m]
-        return max(existing + [0]) + 1
+        """Add rows as a new part of the newest version."""
+        folder = self._version_path(name, self._current_version(name))
+        part = max(self._numbers(folder, _PART), default=0) + 1
+        self._conform(name, rows).write.parquet(f"{folder}/p{part:06d}")
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Write rows as the table's next version; returns its number."""
-        version = self._next_version(name)
-        self._conform(name, rows).write.mode("errorifexists").parquet(self._version_path(name, version))
+        version = max(self._numbers(self._table_dir(name), _VERSION), default=0) + 1
+        self._conform(name, rows).write.parquet(f"{self._version_path(name, version)}/p000001")
         return version

@@ -71,39 +71,38 @@ def dataset(spark, centers_df, cohorts_df, entries_df, rules_df, ledger_df=None,
 
 
 def seed(spark, broadcast_max_rows=1_000_000):
-    """Three centers, three cohorts, six entries and six rules; every entry
-    splits exactly between two cohorts."""
+    """Three centers, three cohorts, five entries and six rules; every entry
+    splits exactly between two cohorts. All rows are made up for the tests."""
     return dataset(
         spark,
-        centers(spark, "Program", "Scholar", "Platform"),
+        centers(spark, "Garden", "Laundry", "Workshop"),
         cohorts(
             spark,
             [
-                (1, "FALL", "Launch", "2025-08-15", "2025-12-15"),
-                (2, "SUM", "Bridge", "2025-06-01", "2025-09-30"),
-                (3, "ALUM", "Alumni", "2025-01-01", None),
+                (1, "OAK", "Orchard", "2024-01-01", None),
+                (2, "ELM", "Hedges", "2024-02-01", "2024-12-31"),
+                (3, "FIR", "Woods", "2024-03-01", None),
             ],
         ),
         entries(
             spark,
             [
-                (1, 1, "2025-08-20", "Travel", "1840.50"),
-                (2, 1, "2025-09-10", "Events", "2650.00"),
-                (3, 2, "2025-08-25", "Coaching", "1320.00"),
-                (4, 2, "2025-09-18", "Wellness", "980.00"),
-                (5, 3, "2025-08-05", "Infrastructure", "2100.00"),
-                (6, 3, "2025-09-05", "Analytics", "780.00"),
+                (11, 1, "2024-03-04", "Tools", "250.00"),
+                (12, 1, "2024-04-11", "Seeds", "99.60"),
+                (13, 2, "2024-03-19", "Soap", "480.20"),
+                (14, 3, "2024-04-02", "Timber", "1000.10"),
+                (15, 3, "2024-04-30", "Nails", "12.35"),
             ],
         ),
         rules(
             spark,
             [
-                (1, 1, 1, "60.00", "2025-08-01", "2025-12-31"),
-                (2, 1, 2, "40.00", "2025-08-01", "2025-09-30"),
-                (3, 2, 1, "55.00", "2025-08-01", "2025-12-31"),
-                (4, 2, 3, "45.00", "2025-01-01", None),
-                (5, 3, 1, "70.00", "2025-08-01", "2025-12-31"),
-                (6, 3, 3, "30.00", "2025-01-01", None),
+                (1, 1, 1, "75.00", "2024-03-01", None),
+                (2, 1, 2, "25.00", "2024-03-01", None),
+                (3, 2, 2, "50.00", "2024-01-01", "2024-06-30"),
+                (4, 2, 3, "50.00", "2024-01-01", "2024-06-30"),
+                (5, 3, 1, "20.00", "2024-04-01", None),
+                (6, 3, 3, "80.00", "2024-04-01", None),
             ],
         ),
         broadcast_max_rows=broadcast_max_rows,

@@ -32,6 +32,18 @@ def test_a_hot_group_is_cut_into_chunks(spark):
     assert sorted(ids) == list(range(1, 2502))
 
 
+def test_ids_do_not_depend_on_shuffle_partitions(spark):
+    frame = spark.range(500).select((F.col("id") % 90).alias("k"))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("8", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted((r.k, r.id) for r in assign_ids(frame, 0).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def _store(spark, scratch, ds):
     store = TableStore(spark, scratch)
     for name in ("cost_centers", "program_cohorts", "cost_entries", "allocation_rules", "allocations"):
@@ -42,13 +54,13 @@ def _store(spark, scratch, ds):
 def test_loading_centers_keeps_existing_and_smallest_owner(spark, scratch):
     store = _store(spark, scratch, seed(spark))
     feed = spark.createDataFrame(
-        [("X", "b", None), ("X", "a", "n"), ("Program", "z", None), ("program", "q", None)],
+        [("X", "b", None), ("X", "a", "n"), ("Garden", "z", None), ("garden", "q", None)],
         SCHEMAS["center_feed"],
     )
     outcome = loads.load_cost_centers(store, feed)
     assert outcome.rows_added == 2
     table = {r.name: r for r in store.read("cost_centers").collect()}
-    assert table["X"].owner == "a" and table["Program"].owner == "owner" and "program" in table
+    assert table["X"].owner == "a" and table["Garden"].owner == "owner" and "garden" in table
     assert len({r.id for r in table.values()}) == 5
     assert loads.load_cost_centers(store, feed).rows_added == 0
 
@@ -76,10 +88,10 @@ def test_entry_load_appends_again_and_rejects_bad_batches(spark, scratch):
     feed = _entry_feed(
         spark,
         [
-            (1, 1, "Program", "2025-09-01", "10.00"),
+            (1, 1, "Garden", "2025-09-01", "10.00"),
             (1, 2, "Nowhere", "2025-09-01", "-5.00"),
-            (2, 1, "Scholar", "2025-09-01", "-1.00"),
-            (2, 2, "Scholar", "2025-09-02", "3.00"),
+            (2, 1, "Laundry", "2025-09-01", "-1.00"),
+            (2, 2, "Laundry", "2025-09-02", "3.00"),
             (3, 1, None, "2025-09-01", "4.00"),
         ],
     )
@@ -91,17 +103,17 @@ def test_entry_load_appends_again_and_rejects_bad_batches(spark, scratch):
     assert store.read("rejected_entry_lines").count() == 2
     second = loads.load_cost_entries(store, feed)
     assert second.rows_added == 1
-    assert store.read("cost_entries").count() == 8
+    assert store.read("cost_entries").count() == 7
 
 
 def test_rule_load_skips_existing_keys_and_resolves_names(spark, scratch):
     store = _store(spark, scratch, seed(spark))
     feed = spark.createDataFrame(
         [
-            ("Program", "FALL", D("60.00"), day("2025-08-01"), None, None),
-            ("Program", "ALUM", D("30.00"), day("2026-01-01"), None, None),
-            ("Program", "ALUM", D("20.00"), day("2026-01-01"), None, None),
-            ("Unknown", "ALUM", D("20.00"), day("2026-01-01"), None, None),
+            ("Garden", "OAK", D("60.00"), day("2024-03-01"), None, None),
+            ("Garden", "FIR", D("30.00"), day("2026-01-01"), None, None),
+            ("Garden", "FIR", D("20.00"), day("2026-01-01"), None, None),
+            ("Unknown", "FIR", D("20.00"), day("2026-01-01"), None, None),
         ],
         SCHEMAS["rule_feed"],
     )

@@ -55,3 +55,10 @@ def test_percent_is_exact_and_rounded_once(spark):
     ).collect()
     for row in rows:
         assert row.percent == _exact_percent(row.total, row.amount), (row.total, row.amount)
+
+
+def test_percent_of_extreme_ratios_is_exact(spark):
+    row = [(Decimal("10000000000000.00"), Decimal("0.01"))]
+    frame = spark.createDataFrame(row, "total decimal(22,2), amount decimal(12,2)")
+    percent = frame.select(allocation_percent(F.col("total"), F.col("amount")).alias("p")).first().p
+    assert percent == Decimal("100000000000000000.00")

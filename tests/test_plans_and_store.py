@@ -11,6 +11,7 @@ from apportion.operators import allocate as A
 from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.plans import batch
+from apportion.plans import ledger as L
 from apportion.plans.cli import run
 from apportion.plans.reporting import STANDARD_REPORTS, current_run, read_report, report_pack
 from apportion.sources.store import TableStore
@@ -147,15 +148,35 @@ def test_command_line_runs_the_ledger_jobs(spark, scratch):
     assert len(pack["reports"]) == 9
 
 
-def test_adopted_files_read_as_the_table(spark, scratch):
+def test_appends_to_a_base_table_write_only_new_rows(spark, scratch):
+    base = f"{scratch}/base"
+    rows = read_dataset(spark, data_dir("sf0.001")).ledger
+    rows.write.partitionBy("method").parquet(f"{base}/allocations.parquet")
+    store = TableStore(spark, f"{scratch}/store", base=base)
+    assert store.read("allocations").count() == rows.count()
+    store.append("allocations", rows.limit(3))
+    part = f"{scratch}/store/allocations/v000000/p000001"
+    assert spark.read.parquet(part).count() == 3
+    assert store.read("allocations").count() == rows.count() + 3
+
+
+def test_uncommitted_appends_are_not_read(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = read_dataset(spark, data_dir("sf0.001")).ledger
+    store.replace("allocations", rows)
+    # A write whose job died before it committed leaves files without _SUCCESS.
+    left = f"{scratch}/allocations/v000001/p000002"
+    rows.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    assert store.read("allocations").count() == rows.count()
+    store.append("allocations", rows.limit(2))
+    assert store.read("allocations").count() == rows.count() + 2
+
+
+def test_replaced_ledger_keeps_given_ids_and_adds_new_ones(spark, scratch):
+    ds = one_center(spark, [], [], ledger_rows=[(1, 1, 1, "1.00", "rule"), (2, 2, 1, "2.00", "rule"), (None, 3, 1, "3.00", "rule")])
     store = TableStore(spark, scratch)
-    source = f"{data_dir('sf0.001')}/allocations.parquet"
-    assert store.adopt("allocations", source) == 1
-    assert_same_rows(rows_of_spark(store.read("allocations")), rows_of_spark(spark.read.parquet(source)))
-    before = store.read("allocations").count()
-    store.append("allocations", store.read("allocations").limit(3))
-    assert store.read("allocations").count() == before + 3
-    assert store.versions("allocations") == [1]
+    rows = {r.cost_entry_id: r.id for r in L.write_ledger(store, ds.ledger, mode="replace").collect()}
+    assert rows == {1: 1, 2: 2, 3: 3}
 
 
 def test_dataset_reads_other_formats(spark, scratch):

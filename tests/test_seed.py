@@ -13,15 +13,14 @@ from apportion.sources.store import TableStore
 
 from .builders import D, seed
 
-START, END = dt.date(2025, 8, 1), dt.date(2025, 10, 31)
+START, END = dt.date(2024, 3, 1), dt.date(2024, 4, 30)
 
 EXPECTED_SHARES = {
-    (1, 1): "1104.30", (1, 2): "736.20",
-    (2, 1): "1590.00", (2, 2): "1060.00",
-    (3, 1): "726.00", (3, 3): "594.00",
-    (4, 1): "539.00", (4, 3): "441.00",
-    (5, 1): "1470.00", (5, 3): "630.00",
-    (6, 1): "546.00", (6, 3): "234.00",
+    (11, 1): "187.50", (11, 2): "62.50",
+    (12, 1): "74.70", (12, 2): "24.90",
+    (13, 2): "240.10", (13, 3): "240.10",
+    (14, 1): "200.02", (14, 3): "800.08",
+    (15, 1): "2.47", (15, 3): "9.88",
 }
 
 
@@ -34,7 +33,7 @@ def test_pending_shares_match_the_seed(ds):
     rows = A.pending_allocations(ds, START, END).collect()
     got = {(r.cost_entry_id, r.cohort_id): r.allocated_amount for r in rows}
     assert got == {k: D(v) for k, v in EXPECTED_SHARES.items()}
-    assert sum(got.values()) == D("9670.50")
+    assert sum(got.values()) == D("1842.25")
     assert {r.method for r in rows} == {"rule"}
 
 
@@ -44,13 +43,13 @@ def test_apply_then_recalculate_on_a_store(spark, scratch):
     for name in ("cost_centers", "program_cohorts", "cost_entries", "allocation_rules"):
         store.replace(name, source.table(name))
     first = L.apply_allocations(store, START, END)
-    assert first.inserted_count == 12
-    assert first.ledger.count() == 12
+    assert first.inserted_count == 10
+    assert first.ledger.count() == 10
     again = L.apply_allocations(store, START, END)
     assert again.inserted_count == 0
-    assert again.ledger.count() == 12
+    assert again.ledger.count() == 10
     rebuilt = L.recalculate_allocations(store, START, END)
-    assert (rebuilt.deleted_count, rebuilt.inserted_count) == (12, 12)
+    assert (rebuilt.deleted_count, rebuilt.inserted_count) == (10, 10)
     rows = rebuilt.ledger.collect()
     assert {(r.cost_entry_id, r.cohort_id): r.allocated_amount for r in rows} == {
         k: D(v) for k, v in EXPECTED_SHARES.items()
@@ -80,42 +79,40 @@ def _applied(ds):
 
 
 def test_reports_on_the_allocated_seed(ds):
-    assert R.unallocated_entries(ds).count() == 6
+    assert R.unallocated_entries(ds).count() == 5
     done = _applied(ds)
     assert R.unallocated_entries(done).count() == 0
-    assert R.entry_allocations(done).count() == 12
-    assert R.cohort_category_monthly(done).count() == 12
+    assert R.entry_allocations(done).count() == 10
+    assert R.cohort_category_monthly(done).count() == 10
     gaps = R.allocation_gaps(done).collect()
-    assert len(gaps) == 6 and {g.status for g in gaps} == {"balanced"}
+    assert len(gaps) == 5 and {g.status for g in gaps} == {"balanced"}
     assert {g.allocation_gap for g in gaps} == {Decimal("0.00")}
     status = R.entry_allocation_status(done).collect()
     assert {s.allocation_percent for s in status} == {Decimal("100.00")}
     coverage = R.rule_coverage(done).collect()
-    assert len(coverage) == 6
-    assert {(c.rule_count, c.status) for c in coverage} == {(1, "under")}
+    assert len(coverage) == 3
+    assert {(c.rule_count, c.status) for c in coverage} == {(2, "balanced")}
 
 
 def test_cohort_monthly_rows_in_order(ds):
     rows = [tuple(r) for r in R.cohort_monthly(_applied(ds)).collect()]
     assert [(r[0], r[2].isoformat(), r[3]) for r in rows] == [
-        ("ALUM", "2025-09-01", D("675.00")),
-        ("FALL", "2025-09-01", D("2675.00")),
-        ("SUM", "2025-09-01", D("1060.00")),
-        ("ALUM", "2025-08-01", D("1224.00")),
-        ("FALL", "2025-08-01", D("3300.30")),
-        ("SUM", "2025-08-01", D("736.20")),
+        ("ELM", "2024-04-01", D("24.90")),
+        ("FIR", "2024-04-01", D("809.96")),
+        ("OAK", "2024-04-01", D("277.19")),
+        ("ELM", "2024-03-01", D("302.60")),
+        ("FIR", "2024-03-01", D("240.10")),
+        ("OAK", "2024-03-01", D("187.50")),
     ]
 
 
 def test_center_reports_in_order(ds):
     done = _applied(ds)
     expected = [
-        ("Platform", "2025-09-01", "780.00", "1560.00"),
-        ("Program", "2025-09-01", "2650.00", "5300.00"),
-        ("Scholar", "2025-09-01", "980.00", "1960.00"),
-        ("Platform", "2025-08-01", "2100.00", "4200.00"),
-        ("Program", "2025-08-01", "1840.50", "3681.00"),
-        ("Scholar", "2025-08-01", "1320.00", "2640.00"),
+        ("Garden", "2024-04-01", "99.60", "199.20"),
+        ("Workshop", "2024-04-01", "1012.45", "2024.90"),
+        ("Garden", "2024-03-01", "250.00", "500.00"),
+        ("Laundry", "2024-03-01", "480.20", "960.40"),
     ]
     monthly = R.center_monthly(done).collect()
     assert [(r.cost_center, r.month.isoformat(), r.total_spend) for r in monthly] == [
