@@ -17,6 +17,7 @@ STORED_TABLES = (CENTERS, COHORTS, ENTRIES, RULES, LEDGER)
 
 CENTER_FEED = "center_feed"
 COHORT_FEED = "cohort_feed"
+BUDGETS = "cohort_budgets"
 ENTRY_FEED = "entry_feed"
 RULE_FEED = "rule_feed"
 FEEDS = (CENTER_FEED, COHORT_FEED, ENTRY_FEED, RULE_FEED)
@@ -88,6 +89,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("start_date", T.DateType()),
         ("end_date", T.DateType()),
     ),
+    BUDGETS: _schema(
+        ("id", T.LongType()),
+        ("cohort_id", T.LongType()),
+        ("month", T.DateType()),
+        ("budget_usd", MONEY),
+        ("note", T.StringType()),
+        ("created_at", T.TimestampType()),
+    ),
     ENTRY_FEED: _schema(
         ("batch_id", T.LongType()),
         ("line_no", T.IntegerType()),

@@ -178,6 +178,22 @@ def repeated_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def repeated_copies(entries: DataFrame) -> DataFrame:
+    """Every copy of an entry but the first: removed_id, kept_id (the smallest
+    id of the group) and amount_usd."""
+    key = ["center_id", "incurred_on", "vendor", "category", "amount_usd", "description"]
+    hashed = entries.select("id", *key, F.xxhash64(*key).alias("_key_hash"))
+    repeated = hashed.groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_key_hash")
+    members = hashed.join(repeated, "_key_hash", "left_semi")
+    groups = members.groupBy("_key_hash", *key).agg(F.min("id").alias("kept_id"))
+    first = groups.select("kept_id", *[F.col(c).alias(f"of_{c}") for c in ("_key_hash", *key)])
+    same = F.col("_key_hash") == F.col("of__key_hash")
+    for column in key:
+        same = same & F.col(column).eqNullSafe(F.col(f"of_{column}"))
+    found = members.join(first, same).where(F.col("id") != F.col("kept_id"))
+    return found.select(F.col("id").alias("removed_id"), "kept_id", "amount_usd")
+
+
 def new_centers(centers: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed centers whose name is new, one per name: the smallest owner, then
     notes (nulls lowest). Rows with a null name are kept, so the caller can

@@ -250,6 +250,34 @@ def cohort_monthly(ds: Dataset) -> DataFrame:
     )
 
 
+def cohort_budget_variance(ds: Dataset, budgets: DataFrame) -> DataFrame:
+    """Budget, money allocated and what is left per cohort and month.
+
+    A budget row counts for the calendar month of its date; rows of unknown
+    cohorts are left out and null amounts count as 0. Negative variances are
+    overspent.
+    """
+    keys = ["cohort_code", "program_name", "month"]
+    cohorts = ds.cohorts.select(F.col("id").alias("cohort_id"), "cohort_code", "program_name")
+    monthly = budgets.groupBy("cohort_id", month_of(F.col("month")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("budget_usd").alias("budget")
+    )
+    planned = monthly.join(cohorts, "cohort_id").groupBy(*keys).agg(
+        F.sum("rows").alias("budget_rows"), F.sum("budget").alias("budget")
+    )
+    both = planned.join(cohort_monthly(ds), keys, "full")
+    zero = F.lit(0).cast("decimal(22,2)")
+    budget = to_money_sum(F.coalesce("budget", zero))
+    allocated = to_money_sum(F.coalesce("allocated_total", zero))
+    return both.select(
+        *keys,
+        F.coalesce("budget_rows", F.lit(0).cast("bigint")).alias("budget_rows"),
+        budget.alias("budget_total"),
+        allocated.alias("allocated_total"),
+        to_money_sum(budget - allocated).alias("variance_amount"),
+    )
+
+
 def cohort_category_monthly(ds: Dataset) -> DataFrame:
     """cohort_monthly split by expense category as stored."""
     return (

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apportion.model import ENTRY_FEED
+from apportion.model import BUDGETS, ENTRY_FEED
 from apportion.operators import allocate as A
 from apportion.operators import feeds as FD
 from apportion.operators import reports as R
@@ -226,3 +226,7 @@ def vendor_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def entry_share_detail(spark: SparkSession, root: str) -> DataFrame:
     return A.entry_share_detail(read_dataset(spark, root))
+
+
+def cohort_budget_variance(spark: SparkSession, root: str) -> DataFrame:
+    return R.cohort_budget_variance(read_dataset(spark, root), read_feed(spark, root, BUDGETS))

@@ -31,7 +31,7 @@ from apportion.sources.files import child_names, path_exists
 from apportion.sources.tables import empty_table, table_path
 
 _VERSION = re.compile(r"^v(\d{6,})$")
-_PART = re.compile(r"^p(\d{6,})$")
+_PART = re.compile(r"^p(\d{6,})(?:-.+)?$")
 
 
 class TableStore:
@@ -59,7 +59,7 @@ class TableStore:
     def _parts(self, name: str, version: int) -> list[str]:
         """Folders of a version's committed writes, oldest first."""
         folder = self._version_path(name, version)
-        parts = [f"{folder}/p{number:06d}" for number in self._numbers(folder, _PART)]
+        parts = [f"{folder}/{child}" for child in child_names(self.spark, folder) if _PART.match(child)]
         return [part for part in parts if path_exists(self.spark, f"{part}/_SUCCESS")]
 
     def versions(self, name: str) -> list[int]:
@@ -108,11 +108,17 @@ class TableStore:
         schema = SCHEMAS[name]
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows as a new part of the newest version."""
+    def appended(self, name: str, write: str) -> bool:
+        """Whether an append of that name has committed, in any version."""
+        versions = {0, *self.versions(name)}
+        return any(part.endswith(f"-{write}") for v in versions for part in self._parts(name, v))
+
+    def append(self, name: str, rows: DataFrame, write: str | None = None) -> None:
+        """Add rows as a new part of the newest version. `write` names the
+        append, so that a job that may run again can ask for it (appended)."""
         folder = self._version_path(name, self._current_version(name))
         part = max(self._numbers(folder, _PART), default=0) + 1
-        self._conform(name, rows).write.parquet(f"{folder}/p{part:06d}")
+        self._conform(name, rows).write.parquet(f"{folder}/p{part:06d}" + (f"-{write}" if write else ""))
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Write rows as the table's next version; returns its number."""

@@ -9,6 +9,9 @@ from apportion.operators import allocate as A
 from apportion.operators import feeds as FD
 from apportion.operators import reports as R
 from apportion.operators.ids import next_id_base
+from apportion.plans import ledger as L
+from apportion.plans import loads
+from apportion.sources.store import TableStore
 from apportion.sources.tables import read_dataset, read_feed
 from apportion.streaming import aggregates as AG
 from apportion.streaming import allocate as AL
@@ -32,19 +35,26 @@ def _run(query):
 
 def test_ingest_restart_matches_the_batch_load(spark, scratch):
     root = data_dir("sf0.001")
-    ds = read_dataset(spark, root)
-    feed = read_feed(spark, root, "entry_feed")
+    store = TableStore(spark, os.path.join(scratch, "store"), base=root)
+    stored, feed = store.dataset(), read_feed(spark, root, "entry_feed")
     source = os.path.join(scratch, "delivered")
     rest = _deliver_in_two_rounds(feed, source, "batch_id")
     folders = IN.IngestFolders(os.path.join(scratch, "out"))
     checkpoint = os.path.join(scratch, "checkpoint")
-    base = next_id_base(ds.entries)
-    _run(IN.start_entry_ingest(ds, IN.read_feed_stream(spark, source, 1), folders, checkpoint, base))
+    before = stored.entries.count()
+    _run(IN.start_entry_ingest(store, IN.read_feed_stream(spark, source, 1), folders, checkpoint))
+    # A batch load between two runs of the stream takes ids of its own.
+    loaded = loads.load_cost_entries(store, feed.limit(20)).rows_added
     rest.repartition(3, "batch_id").write.mode("append").parquet(source)
-    _run(IN.start_entry_ingest(ds, IN.read_feed_stream(spark, source, 1), folders, checkpoint, base))
-    assert_same_rows(rows_of_spark(IN.ingested_lines(spark, folders)), rows_of_spark(FD.accepted_entry_lines(ds, feed)))
-    ids = [r.id for r in IN.ingested_entries(spark, folders).collect()]
-    assert len(ids) == len(set(ids)) and min(ids) > base
+    _run(IN.start_entry_ingest(store, IN.read_feed_stream(spark, source, 1), folders, checkpoint))
+    accepted = FD.accepted_entry_lines(stored, feed)
+    assert_same_rows(rows_of_spark(IN.ingested_lines(spark, folders)), rows_of_spark(accepted))
+    entries = store.read("cost_entries")
+    assert entries.count() == entries.select("id").distinct().count() == before + loaded + accepted.count()
+    # The same epochs on a lost checkpoint are replays.
+    _run(IN.start_entry_ingest(store, IN.read_feed_stream(spark, source, 1), folders, f"{checkpoint}-lost"))
+    assert store.read("cost_entries").count() == entries.count()
+    assert L.apply_allocations(store).added.join(entries.filter(f"id > {next_id_base(stored.entries)}"), F.col("cost_entry_id") == entries.id).count() > 0
 
 
 def test_allocation_and_running_reports_restart(spark, scratch):
