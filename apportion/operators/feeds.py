@@ -246,14 +246,15 @@ def unresolved_rule_rows(ds: Dataset, feed: DataFrame) -> DataFrame:
     )
 
 
+def _known_rule_rows(ds: Dataset, feed: DataFrame) -> DataFrame:
+    return resolved_rule_rows(ds, feed).where(F.col("center_id").isNotNull() & F.col("cohort_id").isNotNull())
+
+
 def new_rules(ds: Dataset, feed: DataFrame) -> DataFrame:
     """Resolved feed rules whose (center_id, cohort_id, effective_start) is
     new, one per key: the smallest by percent, effective_end, rationale."""
     key = ["center_id", "cohort_id", "effective_start"]
-    resolved = resolved_rule_rows(ds, feed).where(
-        F.col("center_id").isNotNull() & F.col("cohort_id").isNotNull()
-    )
-    kept = resolved.groupBy(*key).agg(
+    kept = _known_rule_rows(ds, feed).groupBy(*key).agg(
         F.min(F.struct("percent", "effective_end", "rationale")).alias("_kept")
     ).select(*key, "_kept.percent", "_kept.effective_end", "_kept.rationale")
     return kept.join(ds.rules.select(*key).distinct(), key, "left_anti").select(
@@ -261,5 +262,6 @@ def new_rules(ds: Dataset, feed: DataFrame) -> DataFrame:
     )
 
 
-def rule_feed_problems(kept: DataFrame) -> DataFrame:
-    return kept.where(~((F.col("percent") > 0) & (F.col("percent") <= 100)))
+def rule_feed_problems(ds: Dataset, feed: DataFrame) -> DataFrame:
+    """Resolved rows whose percent no rule may have."""
+    return _known_rule_rows(ds, feed).where(~((F.col("percent") > 0) & (F.col("percent") <= 100)))

@@ -1,4 +1,4 @@
--- Rules the rule feed adds: resolved, one per new key (smallest percent, end, rationale), none if a kept percent is out of range.
+-- Rules the rule feed adds: resolved, one per new key (smallest percent, end, rationale), none if any resolved percent is out of range.
 WITH resolved AS (
   SELECT f.*,
          (SELECT min(c.id) FROM cost_centers c WHERE c.name = f.center_name) AS center_id,
@@ -15,4 +15,5 @@ WITH resolved AS (
 )
 SELECT center_id, cohort_id, percent, effective_start, effective_end, rationale
 FROM kept
-WHERE NOT EXISTS (SELECT 1 FROM kept WHERE NOT (percent > 0 AND percent <= 100))
+WHERE NOT EXISTS (SELECT 1 FROM resolved WHERE center_id IS NOT NULL AND cohort_id IS NOT NULL
+                  AND NOT (percent > 0 AND percent <= 100))

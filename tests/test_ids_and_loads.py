@@ -169,3 +169,12 @@ def test_planted_violations_are_each_reported(spark):
     report = {(r.check_kind, r.constraint_name): r.violations for r in V.integrity_report(ds).collect()}
     assert report[("unique", "unique:cost_entry_id,cohort_id")] == 1
     assert report[("range", "check:percent")] == 2
+
+
+def test_a_bad_percent_rejects_the_rules_even_under_a_stored_key(spark, scratch):
+    store = _store(spark, scratch, seed(spark))
+    rows = [("Garden", "OAK", D("100.50"), day("2024-03-01"), None, None), ("Garden", "FIR", D("5.00"), day("2026-01-01"), None, None)]
+    outcome = loads.load_allocation_rules(store, spark.createDataFrame(rows, SCHEMAS["rule_feed"]))
+    assert outcome.rejected and store.read("allocation_rules").count() == 6
+    unknown = [("Nowhere", "OAK", D("100.50"), day("2024-03-01"), None, None), rows[1]]
+    assert loads.load_allocation_rules(store, spark.createDataFrame(unknown, SCHEMAS["rule_feed"])).rows_added == 1
