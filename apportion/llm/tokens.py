@@ -21,7 +21,7 @@ from pathlib import Path
 import numpy as np
 
 # Cached parts per process: about 200 bytes each.
-CACHED_PARTS = 600_000
+CACHED_PARTS = 750_000
 _SEPARATOR = " \x01"
 _IN_A_ROW = 50
 _OTHER_SPACE = re.compile(r"[^\S \n]")
