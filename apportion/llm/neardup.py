@@ -9,10 +9,10 @@ Jaccard similarity. Darts are thrown only until all coordinates are hit, so a
 signature costs one step per word plus a constant.
 
 Documents that agree in a whole band of coordinates are candidates. Within a
-band's bucket each document is compared with one hub only, the member that
-collides most often overall, so a bucket of n documents gives n - 1 pairs.
-Pairs are kept if their exact similarity reaches the threshold, and documents
-connected by kept pairs form a class.
+band's bucket each document is compared with a few hubs, the members that
+collide most often overall. Small buckets are thus compared whole, and the
+pairs of large ones grow with their members, not with the square. Pairs are kept if their exact similarity reaches the threshold, and
+documents connected by kept pairs form a class.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.llm.components import components
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 # A pair at the threshold shares a band with probability 1 - (1 - 0.8**5)**20 = 0.9996.
 BANDS = 20
 BAND_ROWS = 5
+# Buckets of up to one member more than this are compared whole.
+HUBS = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,16 +109,19 @@ def sign_documents(docs: DataFrame, size: int, bands: int, rows: int) -> DataFra
     return texts.mapInArrow(sign, "doc_id long, content long, content2 long, bands array<long>")
 
 
-def candidate_pairs(contents: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a document and the hub of a bucket it is in,
-    from one row per content (rep, bands)."""
+def candidate_pairs(contents: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Distinct pairs (a, b) of a document and a hub of a bucket it is in, from
+    one row per content (rep, bands)."""
     each = contents.filter("rep is not null").select("rep", F.explode("bands").alias("bucket"))
     shared = each.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     members = stored(each.join(shared, "bucket"), "bucket-members")
     degree = members.groupBy("rep").agg(F.sum("members").alias("degree"))
-    ranked = members.join(degree, "rep").groupBy("bucket")
-    hubs = ranked.agg(F.max(F.struct("degree", F.col("rep").alias("hub"))).alias("top")).select("bucket", "top.hub")
-    return members.join(hubs, "bucket").filter("rep != hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
+    place = Window.partitionBy("bucket").orderBy(F.desc("degree"), "rep")
+    ranked = members.join(degree, "rep").withColumn("place", F.row_number().over(place))
+    chosen = ranked.filter(F.col("place") <= hubs).groupBy("bucket").agg(F.collect_list("rep").alias("hubs"))
+    # Two hubs of a bucket meet once, not in both orders.
+    partners = F.filter("hubs", lambda hub: (hub < F.col("rep")) | ~F.array_contains("hubs", F.col("rep")))
+    return members.join(chosen, "bucket").select(F.col("rep").alias("a"), F.explode(partners).alias("b")).distinct()
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:

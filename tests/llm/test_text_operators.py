@@ -82,6 +82,16 @@ def test_near_copies_match_pairwise_similarity(spark):
     assert found == dict(enumerate(label))
 
 
+def test_small_buckets_are_compared_whole_and_large_ones_in_linear_size(spark):
+    rows = [(i, [1]) for i in range(neardup.HUBS)] + [(100 + i, [2]) for i in range(300)] + [(999, [3]), (None, [1])]
+    pairs = [(r.a, r.b) for r in neardup.candidate_pairs(spark.createDataFrame(rows, "rep long, bands array<long>")).collect()]
+    small = {frozenset(p) for p in pairs if min(p) < 100}
+    large = [p for p in pairs if min(p) >= 100]
+    assert small <= {frozenset((i, j)) for i in range(neardup.HUBS) for j in range(i)}
+    assert {i for p in large for i in p} == set(range(100, 400))
+    assert len(large) == len({frozenset(p) for p in large}) <= neardup.HUBS * 299
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3)]
     found = {r.id: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
