@@ -18,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     with a null end are ignored.
     """
     links = links.select("a", "b").filter("a is not null and b is not null and a != b")
-    both = stored(links.union(links.select("b", "a")).distinct(), "links")
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ends)).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("label")), "labels")
     while True:
         near = both.join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy(F.col("a").alias("id"))

@@ -11,8 +11,10 @@ signature costs one step per word plus a constant.
 Documents that agree in a whole band of coordinates are candidates. Within a
 band's bucket each document is compared with a few hubs, the members that
 collide most often overall. Small buckets are thus compared whole, and the
-pairs of large ones grow with their members, not with the square. Pairs are kept if their exact similarity reaches the threshold, and
-documents connected by kept pairs form a class.
+pairs of large ones grow with their members, not with the square. The first hub
+joins most of a group; the others are compared across classes only. Pairs are
+kept if their exact similarity reaches the threshold, and documents connected
+by kept pairs form a class.
 """
 
 from __future__ import annotations
@@ -111,17 +113,30 @@ def sign_documents(docs: DataFrame, size: int, bands: int, rows: int) -> DataFra
 
 def candidate_pairs(contents: DataFrame, hubs: int = HUBS) -> DataFrame:
     """Distinct pairs (a, b) of a document and a hub of a bucket it is in, from
-    one row per content (rep, bands)."""
+    one row per content (rep, bands). place is 1 where b is a first hub."""
     each = contents.filter("rep is not null").select("rep", F.explode("bands").alias("bucket"))
     shared = each.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     members = stored(each.join(shared, "bucket"), "bucket-members")
     degree = members.groupBy("rep").agg(F.sum("members").alias("degree"))
     place = Window.partitionBy("bucket").orderBy(F.desc("degree"), "rep")
     ranked = members.join(degree, "rep").withColumn("place", F.row_number().over(place))
-    chosen = ranked.filter(F.col("place") <= hubs).groupBy("bucket").agg(F.collect_list("rep").alias("hubs"))
-    # Two hubs of a bucket meet once, not in both orders.
-    partners = F.filter("hubs", lambda hub: (hub < F.col("rep")) | ~F.array_contains("hubs", F.col("rep")))
-    return members.join(chosen, "bucket").select(F.col("rep").alias("a"), F.explode(partners).alias("b")).distinct()
+    chosen = ranked.filter(F.col("place") <= hubs).groupBy("bucket").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.col("rep").alias("hub")))).alias("hubs")
+    )
+    # Two hubs of a bucket meet once: the later one has the earlier one as its hub.
+    own = F.array_position("hubs.hub", F.col("rep"))
+    partners = F.filter("hubs", lambda hub: (own == 0) | (hub["place"] < own))
+    met = members.join(chosen, "bucket").select(F.col("rep").alias("a"), F.inline(partners).alias("place", "b"))
+    return met.groupBy("a", "b").agg(F.min("place").alias("place"))
+
+
+def across_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose ends have different labels, with these as class_a and
+    class_b. An id without a label is its own."""
+    for end in ("a", "b"):
+        known = broadcast_if_small(labels.select(F.col("id").alias(end), F.col("label").alias(f"class_{end}")))
+        pairs = pairs.join(known, end, "left").withColumn(f"class_{end}", F.coalesce(f"class_{end}", end))
+    return pairs.filter("class_a != class_b")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
@@ -164,9 +179,14 @@ def near_duplicate_classes(
     grouped = signed.groupBy("content", "content2")
     contents = stored(grouped.agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")), "contents")
     pairs = stored(candidate_pairs(contents), "candidate-pairs")
-    labels = components(similar_pairs(docs, pairs, size, least))
+    labels = components(similar_pairs(docs, pairs.filter("place = 1").select("a", "b"), size, least))
+    apart = stored(across_classes(pairs.filter("place > 1"), labels).select("a", "b"), "pairs-across-classes")
+    links = across_classes(similar_pairs(docs, apart, size, least), labels)
+    merged = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
     classes = contents.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
     classes = classes.select("content", "content2", F.coalesce("label", "rep").alias("class_id"))
+    classes = classes.join(merged.withColumnRenamed("id", "class_id"), "class_id", "left")
+    classes = classes.select("content", "content2", F.coalesce("label", "class_id").alias("class_id"))
     found = signed.select("doc_id", "content", "content2").join(classes, ["content", "content2"])
     return found.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
