@@ -144,6 +144,36 @@ def test_packing_holds_every_id_once(spark):
     assert sorted(sizes.values())[1:] == [4096] * (len(sizes) - 1)
 
 
+def test_sequences_hold_related_documents_of_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
+    content = tokenizer_file("word_bpe_49k.json")
+    draw, known = random.Random(8), sorted(x for x in Encoder(content).tokenizer.get_vocab() if x.isascii() and x.isalpha() and len(x) > 4)
+    draw.shuffle(known)
+    common, *topics = (known[60 * k : 60 * k + 60] for k in range(41))
+    texts = [" ".join(draw.choices(topics[k % 40], k=40) + draw.choices(common, k=20)) for k in range(800)]
+    pieces = packing.pack_documents(documents(spark, texts), content, window=1024).collect()
+    windows = {}
+    for r in pieces:
+        windows.setdefault(r.sequence_id, []).append(r.doc_id % 40)
+    related = sum(max(Counter(x).values()) for x in windows.values())
+    # Shards dealt without regard to content reach 0.2.
+    assert related >= 0.4 * len(pieces)
+
+
+def test_index_scores_are_bm25_with_every_shared_id():
+    draw = np.random.default_rng(1)
+    texts = [np.minimum(draw.geometric(0.1, draw.integers(1, 60)), 50).astype("<u2") for _ in range(60)]
+    corpus = packing.Frequencies(5000, 30.0, draw.integers(60, 5000, 51))
+    index = packing.LexicalIndex(texts, corpus)
+    for seed in range(0, 60, 7):
+        for k, text in enumerate(texts):
+            score = 0.0
+            for x in set(texts[seed].tolist()):
+                n, times = corpus.holding[x], int((text == x).sum())
+                score += np.log1p((5000 - n + 0.5) / (n + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(text) / 30))
+            assert index.scores(seed)[k] == pytest.approx(score)
+
+
 def test_benchmark_items_are_found_in_edited_copies(spark):
     item = words(20, 40)
     edited = item.split()
