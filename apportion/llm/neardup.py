@@ -9,17 +9,17 @@ Jaccard similarity. Darts are thrown only until all coordinates are hit, so a
 signature costs one step per word plus a constant.
 
 Documents that agree in a whole band of coordinates are candidates. Within a
-band's bucket each document is compared with a few hubs, the members that
-collide most often overall. Small buckets are thus compared whole, and the
-pairs of large ones grow with their members, not with the square. The first hub
-joins most of a group; the others are compared across classes only. Pairs are
-kept if their exact similarity reaches the threshold, and documents connected
-by kept pairs form a class.
+band's bucket all documents are first compared with one hub, the member that
+collides most often overall, which joins most of a group. Then further members
+become hubs, those of the bucket's smallest classes first, and are compared with
+the members of other classes, until each pair of a bucket has been compared or
+is in one class. Pairs are links if their exact similarity reaches the
+threshold, and documents connected by links form a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,8 @@ SIMILARITY = 0.8
 # A pair at the threshold shares a band with probability 1 - (1 - 0.8**5)**20 = 0.9996.
 BANDS = 20
 BAND_ROWS = 5
-# Buckets of up to one member more than this are compared whole.
-HUBS = 5
+# Each pass over the buckets takes so many times the hubs of the one before.
+MORE_HUBS = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,32 +111,61 @@ def sign_documents(docs: DataFrame, size: int, bands: int, rows: int) -> DataFra
     return texts.mapInArrow(sign, "doc_id long, content long, content2 long, bands array<long>")
 
 
-def candidate_pairs(contents: DataFrame, hubs: int = HUBS) -> DataFrame:
-    """Distinct pairs (a, b) of a document and a hub of a bucket it is in, from
-    one row per content (rep, bands). place is 1 where b is a first hub."""
+def bucket_members(contents: DataFrame) -> DataFrame:
+    """The members of each bucket of two or more, from one row per content (rep,
+    bands): bucket, rep, and degree, the size of all buckets that rep is in."""
     each = contents.filter("rep is not null").select("rep", F.explode("bands").alias("bucket"))
     shared = each.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     members = stored(each.join(shared, "bucket"), "bucket-members")
-    degree = members.groupBy("rep").agg(F.sum("members").alias("degree"))
-    place = Window.partitionBy("bucket").orderBy(F.desc("degree"), "rep")
-    ranked = members.join(degree, "rep").withColumn("place", F.row_number().over(place))
-    chosen = ranked.filter(F.col("place") <= hubs).groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct("place", F.col("rep").alias("hub")))).alias("hubs")
-    )
-    # Two hubs of a bucket meet once: the later one has the earlier one as its hub.
-    own = F.array_position("hubs.hub", F.col("rep"))
-    partners = F.filter("hubs", lambda hub: (own == 0) | (hub["place"] < own))
-    met = members.join(chosen, "bucket").select(F.col("rep").alias("a"), F.inline(partners).alias("place", "b"))
-    return met.groupBy("a", "b").agg(F.min("place").alias("place"))
-
-
-def across_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends have different labels, with these as class_a and
-    class_b. An id without a label is its own."""
-    for end in ("a", "b"):
-        known = broadcast_if_small(labels.select(F.col("id").alias(end), F.col("label").alias(f"class_{end}")))
-        pairs = pairs.join(known, end, "left").withColumn(f"class_{end}", F.coalesce(f"class_{end}", end))
-    return pairs.filter("class_a != class_b")
+    return members.join(members.groupBy("rep").agg(F.sum("members").alias("degree")), "rep").select("bucket", "rep", "degree")
+
+
+def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one class, with their class
+    and its size in the bucket. An id without a label is its own class."""
+    known = broadcast_if_small(labels.select(F.col("id").alias("rep"), "label"))
+    named = members.join(known, "rep", "left").select("bucket", "rep", "degree", F.coalesce("label", "rep").alias("class"))
+    classes = stored(named.groupBy("bucket", "class").agg(F.count("*").alias("size")), "bucket-classes")
+    apart = classes.groupBy("bucket").agg(F.count("*").alias("classes")).filter("classes > 1").select("bucket")
+    return named.join(classes.join(apart, "bucket"), ["bucket", "class"])
+
+
+def choose_hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """Up to `hubs` members of each bucket: bucket, hub, hub_class, place."""
+    order = Window.partitionBy("bucket").orderBy("size", F.desc("degree"), "rep")
+    ranked = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs)
+    return ranked.select("bucket", F.col("rep").alias("hub"), F.col("class").alias("hub_class"), "place")
+
+
+def pairs_with_hubs(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of a hub and a member of another class that share
+    a bucket."""
+    met = members.join(chosen, "bucket").filter("class != hub_class")
+    return met.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
+
+
+def link_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The classes (id, label) in which all similar members of a bucket are
+    connected. similar returns those of the given pairs (a, b) that are links.
+
+    A hub has met all members of other classes, so it leaves its bucket. A
+    bucket is done when those left are of one class.
+    """
+    spark = members.sparkSession
+    links = spark.createDataFrame([], "a long, b long")
+    labels = spark.createDataFrame([], "id long, label long")
+    compared, hubs = links, 1
+    while True:
+        left = stored(open_members(members, labels), "open-buckets")
+        if left.isEmpty():
+            return labels
+        chosen = stored(choose_hubs(left, hubs), "hubs")
+        pairs = stored(pairs_with_hubs(left, chosen).join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        links = links.union(stored(similar(pairs), "similar-pairs"))
+        labels = components(links)
+        compared = compared.union(pairs)
+        members = left.select("bucket", "rep", "degree").join(chosen.select("bucket", F.col("hub").alias("rep")), ["bucket", "rep"], "left_anti")
+        hubs *= MORE_HUBS
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
@@ -178,15 +207,9 @@ def near_duplicate_classes(
     signed = stored(sign_documents(docs, size, bands, rows), "signatures")
     grouped = signed.groupBy("content", "content2")
     contents = stored(grouped.agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")), "contents")
-    pairs = stored(candidate_pairs(contents), "candidate-pairs")
-    labels = components(similar_pairs(docs, pairs.filter("place = 1").select("a", "b"), size, least))
-    apart = stored(across_classes(pairs.filter("place > 1"), labels).select("a", "b"), "pairs-across-classes")
-    links = across_classes(similar_pairs(docs, apart, size, least), labels)
-    merged = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    labels = link_members(stored(bucket_members(contents), "buckets"), lambda pairs: similar_pairs(docs, pairs, size, least))
     classes = contents.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
     classes = classes.select("content", "content2", F.coalesce("label", "rep").alias("class_id"))
-    classes = classes.join(merged.withColumnRenamed("id", "class_id"), "class_id", "left")
-    classes = classes.select("content", "content2", F.coalesce("label", "class_id").alias("class_id"))
     found = signed.select("doc_id", "content", "content2").join(classes, ["content", "content2"])
     return found.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 

@@ -82,14 +82,23 @@ def test_near_copies_match_pairwise_similarity(spark):
     assert found == dict(enumerate(label))
 
 
-def test_small_buckets_are_compared_whole_and_large_ones_in_linear_size(spark):
-    rows = [(i, [1]) for i in range(neardup.HUBS)] + [(100 + i, [2]) for i in range(300)] + [(999, [3]), (None, [1])]
-    pairs = [(r.a, r.b) for r in neardup.candidate_pairs(spark.createDataFrame(rows, "rep long, bands array<long>")).collect()]
-    small = {frozenset(p) for p in pairs if min(p) < 100}
-    large = [p for p in pairs if min(p) >= 100]
-    assert small <= {frozenset((i, j)) for i in range(neardup.HUBS) for j in range(i)}
-    assert {i for p in large for i in p} == set(range(100, 400))
-    assert len(large) == len({frozenset(p) for p in large}) <= neardup.HUBS * 299
+def test_members_unlike_the_hubs_are_still_linked(spark):
+    # Two far members of a large bucket are alike, and unlike all others.
+    groups = [list(range(200)), *([1000 + 10 * k, 1001 + 10 * k] for k in range(15)), *([2000 + k] for k in range(15))]
+    group = {i: k for k, x in enumerate(groups) for i in x}
+    rows = [(i, [1, 2 + i % 2] if i < 200 else [1]) for i in group] + [(5000, [9]), (None, [1])]
+    members = neardup.bucket_members(spark.createDataFrame(rows, "rep long, bands array<long>"))
+    seen = []
+
+    def similar(pairs):
+        new = [(r.a, r.b) for r in pairs.collect()]
+        seen.extend(new)
+        return spark.createDataFrame([p for p in new if group[p[0]] == group[p[1]]], "a long, b long")
+
+    labels = {r.id: r.label for r in neardup.link_members(members, similar).collect()}
+    assert {i: labels.get(i, i) for i in group} == {i: min(groups[k]) for i, k in group.items()}
+    small = len(group) - 200
+    assert len(seen) == len(set(seen)) <= (small + 1) * len(group)
 
 
 def test_components_of_chains_and_stars(spark):
