@@ -1,10 +1,9 @@
 """Finding benchmark items inside documents, edited copies included.
 
-Every benchmark item is represented by its rarest word runs: one seed out of
-each few neighbouring runs, the one that the corpus holds least often. Seeds
-found in a document name the places where an item may stand, and a
-Smith-Waterman alignment of the item's words with the words around each place
-scores how much of the item is really there.
+Every run of three words of a benchmark item is a seed. Seeds found in a
+document name the places where an item may stand, and a Smith-Waterman alignment
+of the item's words with the words around each place scores how much of the item
+is really there.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from apportion.llm.corpus import read_table, text_column, text_slices
 from apportion.llm.words import Words, shingles, split_words
 
 SEED_WORDS = 3
-# Neighbouring word runs of which the rarest becomes a seed.
-STRETCH = 4
 # Share of the best possible alignment score from which an item counts as found.
 LEAST_SCORE = 0.6
 # Benchmark items that are searched for in one pass over the corpus.
@@ -59,29 +56,6 @@ def _lookup(runs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[same], which[same]
 
 
-def _rare_seeds(texts: DataFrame, items: _Items) -> np.ndarray:
-    """Indexes into items.runs of the rarest run of each stretch."""
-    wanted, which = np.unique(items.runs, return_inverse=True)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in text_slices(batches):
-            runs, _ = shingles(split_words(batch.column("text")), SEED_WORDS)
-            total += np.bincount(_lookup(runs, wanted)[1], minlength=len(wanted))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"run": found, "times": total[found]})
-
-    counted = texts.select("text").mapInArrow(count, "run long, times long")
-    times = np.zeros(len(wanted), np.int64)
-    for row in counted.groupBy("run").agg(F.sum("times").alias("times")).collect():  # one row per run at most
-        times[row.run] = row.times
-    order = np.lexsort((items.place, times[which], items.place // STRETCH, items.item))
-    stretch = np.stack([items.item[order], items.place[order] // STRETCH], axis=1)
-    first = np.ones(len(order), bool)
-    first[1:] = (stretch[1:] != stretch[:-1]).any(axis=1)
-    return order[first]
-
-
 def align(item: np.ndarray, window: np.ndarray) -> np.ndarray:
     """Smith-Waterman scores of rows of item words against rows of window
     words, with one point less per skipped word. Zero words match nothing."""
@@ -105,17 +79,25 @@ def _gather(words: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -
     return np.where(inside, words[np.where(inside, at, 0)], np.uint64(0))
 
 
-def _scores(words: Words, text: np.ndarray, at: np.ndarray, items: _Items, item: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The alignment score of each hit, as a share of the best possible one."""
+def _spread(length: np.ndarray) -> np.ndarray:
+    """How far apart seeds may place an item of that length and share one alignment."""
+    return length // 8 + 1
+
+
+def _scores(words: Words, text: np.ndarray, at: np.ndarray, items: _Items, item: np.ndarray, place: np.ndarray, least: float) -> np.ndarray:
+    """The alignment score of each hit, as a share of the best possible one.
+
+    The words around a hit reach as far as a score of `least` permits foreign
+    words between those of the item."""
     length = items.lengths[item]
-    slack = length // 4 + SEED_WORDS
+    slack = np.ceil(_MATCH * (1 - least) * length).astype(np.int64) + _spread(length)
     start = np.maximum(at - place - slack, words.first[text])
     end = np.minimum(at - place + length + slack, words.first[text + 1])
     scores = np.zeros(len(item))
     order = np.argsort(length, kind="stable")
     done = 0
     while done < len(order):
-        fits = max(1, _CELLS // int(2 * length[order[done]] + 2 * SEED_WORDS))
+        fits = max(1, _CELLS // int((length + 2 * slack)[order[done]]))
         part = order[done : done + fits]
         part = part[length[part] <= 2 * length[part[0]]]
         begin = items.words.first[item[part]]
@@ -146,8 +128,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE
 
 
 def _find(texts: DataFrame, items: _Items, least: float) -> DataFrame:
-    seeds = _rare_seeds(texts, items)
-    seeds = seeds[np.argsort(items.runs[seeds], kind="stable")]
+    seeds = np.argsort(items.runs, kind="stable")
     wanted, first = np.unique(items.runs[seeds], return_index=True)
     bounds = np.append(first, len(seeds))
     shared = texts.sparkSession.sparkContext.broadcast((items, seeds, wanted, bounds))
@@ -167,10 +148,10 @@ def _find(texts: DataFrame, items: _Items, least: float) -> DataFrame:
             text, at = np.repeat(text, times), np.repeat(at, times)
             item, place = items.item[seed], items.place[seed]
             # Seeds that place an item at about the same words need one alignment.
-            near = (at - place) // (items.lengths[item] // 8 + 1)
+            near = (at - place) // _spread(items.lengths[item])
             one = np.unique(np.stack([text, item, near]), axis=1, return_index=True)[1] if len(text) else text
             text, at, item, place = text[one], at[one], item[one], place[one]
-            scores = _scores(words, text, at, items, item, place)
+            scores = _scores(words, text, at, items, item, place, least)
             order = np.lexsort((-scores, item, text))
             order = order[scores[order] >= least]
             best = np.ones(len(order), bool)

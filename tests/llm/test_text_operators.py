@@ -194,6 +194,16 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert set(found) == {(1, 1), (2, 1)} and found[1, 1] == 1 and 0.6 < found[2, 1] < 1
 
 
+def test_copies_with_spread_changes_or_a_long_insertion_are_found(spark):
+    short, long = words(30, 16), words(31, 40)
+    changed = [w if k not in (2, 6, 10, 13) else "changed" for k, w in enumerate(short.split())]
+    split = [*long.split()[:20], *words(32, 20).split(), *long.split()[20:]]
+    texts = [f"{words(33 + k, 30)} {' '.join(x)} {words(43 + k, 30)}" for k, x in enumerate((changed, split))]
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_items(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): 0.625, (1, 2): 0.75}
+
+
 def test_alignment_matches_plain_smith_waterman():
     draw = random.Random(3)
     for _ in range(50):
