@@ -10,20 +10,24 @@ signature costs one step per word plus a constant.
 
 Documents that agree in a whole band of coordinates are candidates. Within a
 band's bucket all documents are first compared with one hub, the member that
-collides most often overall, which joins most of a group. Then further members
-become hubs, those of the bucket's smallest classes first, and are compared with
-the members of other classes, until each pair of a bucket has been compared or
-is in one class. Pairs are links if their exact similarity reaches the
-threshold, and documents connected by links form a class.
+collides most often overall, which joins most of a group. What is left are
+edited copies too far from the hub, in a number that grows with the group, and
+comparing all pairs of them would take a time that grows with its square. An
+exact bound rules out nearly all of these pairs: two documents have in common
+at most the units that they are counted to share among the rare ones (held by
+few documents) and the common units of either. Edits leave units that no other
+copy has, so most copies can't reach the threshold with any. Pairs are links if
+their exact similarity reaches the threshold, and documents connected by links
+form a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm.components import components
@@ -35,8 +39,9 @@ SIMILARITY = 0.8
 # A pair at the threshold shares a band with probability 1 - (1 - 0.8**5)**20 = 0.9996.
 BANDS = 20
 BAND_ROWS = 5
-# Each pass over the buckets takes so many times the hubs of the one before.
-MORE_HUBS = 8
+# A unit is rare if at most so many documents hold it. Decides how the pairs are
+# found, not which ones.
+RARE = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,52 +125,101 @@ def bucket_members(contents: DataFrame) -> DataFrame:
     return members.join(members.groupBy("rep").agg(F.sum("members").alias("degree")), "rep").select("bucket", "rep", "degree")
 
 
-def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one class, with their class
-    and its size in the bucket. An id without a label is its own class."""
-    known = broadcast_if_small(labels.select(F.col("id").alias("rep"), "label"))
-    named = members.join(known, "rep", "left").select("bucket", "rep", "degree", F.coalesce("label", "rep").alias("class"))
-    classes = stored(named.groupBy("bucket", "class").agg(F.count("*").alias("size")), "bucket-classes")
-    apart = classes.groupBy("bucket").agg(F.count("*").alias("classes")).filter("classes > 1").select("bucket")
-    return named.join(classes.join(apart, "bucket"), ["bucket", "class"])
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of each bucket's hub, the member of the highest
+    degree, and its other members."""
+    order = F.struct(F.col("degree").alias("degree"), (-F.col("rep")).alias("rep"))
+    hubs = members.groupBy("bucket").agg((-F.max(order).getField("rep")).alias("hub"))
+    met = members.join(hubs, "bucket").filter("rep != hub")
+    return met.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
 
 
-def choose_hubs(members: DataFrame, hubs: int) -> DataFrame:
-    """Up to `hubs` members of each bucket: bucket, hub, hub_class, place."""
-    order = Window.partitionBy("bucket").orderBy("size", F.desc("degree"), "rep")
-    ranked = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs)
-    return ranked.select("bucket", F.col("rep").alias("hub"), F.col("class").alias("hub_class"), "place")
+def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """bucket, rep and class of the members of buckets that hold more than one
+    class. An id without a label is its own class."""
+    known = broadcast_if_small(labels.select(F.col("id").alias("rep"), "label"))
+    named = members.join(known, "rep", "left").select("bucket", "rep", F.coalesce("label", "rep").alias("class"))
+    apart = named.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    return named.join(apart.filter("least != most").select("bucket"), "bucket")
 
 
-def pairs_with_hubs(members: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of a hub and a member of another class that share
-    a bucket."""
-    met = members.join(chosen, "bucket").filter("class != hub_class")
-    return met.select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
+def unit_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The units of weight of the documents whose doc_id is a rep in ids (a
+    stored table): rep, class, units."""
 
-
-def link_members(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            units, begin = weight_units(batch.column("text"), size)
+            sets = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(units.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("class"), sets], ["rep", "class", "units"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), text_column().alias("text"))
+    texts = texts.join(broadcast_if_small(ids), "rep").select("rep", "class", "text")
+    return texts.mapInArrow(split, "rep long, class long, units array<long>")
+
+
+def rare_holders(sets: DataFrame, rare: int) -> tuple[DataFrame, DataFrame]:
+    """The holders of units that 2 to `rare` documents hold (unit, rep, class),
+    and for each document the size of its set and of its common units (held by
+    more than `rare` documents): rep, size, common."""
+    each = sets.select("rep", "class", F.explode("units").alias("unit"))
+    held = each.groupBy("unit").agg(F.count("*").alias("holders"), F.min("rep").alias("rep"))
+    held = stored(held.filter(F.col("holders") <= rare), "rare-units")
+    few = stored(each.join(broadcast_if_small(held.filter("holders > 1").select("unit")), "unit"), "rare-unit-holders")
+    own = few.select("rep").unionByName(held.filter("holders = 1").select("rep"))
+    counted = sets.select("rep", F.size("units").alias("size")).join(own.groupBy("rep").agg(F.count("*").alias("own")), "rep", "left")
+    return few, counted.select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def reaches(overlap: Column, sizes: Column, least: float) -> Column:
+    """Whether two sets with that overlap and that sum of sizes can be similar."""
+    return overlap * (1 + least) >= sizes * least - 1e-6
+
+
+def pairs_by_rare_units(few: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
+    """Pairs (a < b) of different classes that share a rare unit and may be
+    similar, from the tables of rare_holders."""
+    other = few.select("unit", F.col("rep").alias("b"), F.col("class").alias("class_b"))
+    met = few.join(other, "unit").filter("rep < b and class != class_b")
+    shared = met.groupBy(F.col("rep").alias("a"), "b").agg(F.count("*").alias("shared"))
+    for side in ("a", "b"):
+        named = sizes.select(F.col("rep").alias(side), F.col("size").alias(f"size_{side}"), F.col("common").alias(f"common_{side}"))
+        shared = shared.join(named, side)
+    overlap = F.col("shared") + F.least("common_a", "common_b")
+    return shared.filter(reaches(overlap, F.col("size_a") + F.col("size_b"), least)).select("a", "b")
+
+
+def pairs_by_common_units(members: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
+    """Pairs (a < b) of different classes in one bucket that may be similar by
+    their common units alone. Of each bucket, the members outside its largest
+    class look for partners."""
+    sized = members.join(sizes, "rep")
+    shortest = sized.groupBy("bucket").agg(F.min("size").alias("shortest"))
+    able = reaches(F.col("common"), F.col("size") + F.greatest("shortest", F.col("size") * least), least)
+    able = stored(sized.join(shortest, "bucket").filter(able).drop("shortest"), "members-in-reach")
+    classes = able.groupBy("bucket", "class").agg(F.count("*").alias("members"))
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("members", "class")).getField("class").alias("largest"))
+    seeking = able.join(largest, "bucket").filter("class != largest")
+    seeking = seeking.select("bucket", *[F.col(name).alias(f"{name}_b") for name in ("rep", "class", "size", "common")])
+    overlap, whole = F.least("common", "common_b"), F.col("size") + F.col("size_b")
+    met = able.join(seeking, (able.bucket == seeking.bucket) & (F.col("class") != F.col("class_b")) & reaches(overlap, whole, least))
+    return met.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b"))
+
+
+def link_members(docs: DataFrame, members: DataFrame, size: int, least: float) -> DataFrame:
     """The classes (id, label) in which all similar members of a bucket are
-    connected. similar returns those of the given pairs (a, b) that are links.
-
-    A hub has met all members of other classes, so it leaves its bucket. A
-    bucket is done when those left are of one class.
-    """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "id long, label long")
-    compared, hubs = links, 1
-    while True:
-        left = stored(open_members(members, labels), "open-buckets")
-        if left.isEmpty():
-            return labels
-        chosen = stored(choose_hubs(left, hubs), "hubs")
-        pairs = stored(pairs_with_hubs(left, chosen).join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
-        links = links.union(stored(similar(pairs), "similar-pairs"))
-        labels = components(links)
-        compared = compared.union(pairs)
-        members = left.select("bucket", "rep", "degree").join(chosen.select("bucket", F.col("hub").alias("rep")), ["bucket", "rep"], "left_anti")
-        hubs *= MORE_HUBS
+    connected."""
+    near_hubs = stored(similar_pairs(docs, stored(hub_pairs(members), "hub-pairs"), size, least), "similar-to-hubs")
+    labels = components(near_hubs)
+    apart = stored(open_members(members, labels), "open-buckets")
+    if apart.isEmpty():
+        return labels
+    sets = stored(unit_sets(docs, stored(apart.select("rep", "class").distinct(), "open-ids"), size), "unit-sets")
+    few, sizes = rare_holders(sets, RARE)
+    sizes = broadcast_if_small(stored(sizes, "unit-counts"))
+    pairs = pairs_by_rare_units(few, sizes, least).union(pairs_by_common_units(apart, sizes, least)).distinct()
+    further = stored(similar_pairs(docs, stored(pairs, "further-pairs"), size, least), "further-similar")
+    return labels if further.isEmpty() else components(near_hubs.union(further))
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
@@ -207,7 +261,7 @@ def near_duplicate_classes(
     signed = stored(sign_documents(docs, size, bands, rows), "signatures")
     grouped = signed.groupBy("content", "content2")
     contents = stored(grouped.agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")), "contents")
-    labels = link_members(stored(bucket_members(contents), "buckets"), lambda pairs: similar_pairs(docs, pairs, size, least))
+    labels = link_members(docs, stored(bucket_members(contents), "buckets"), size, least)
     classes = contents.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
     classes = classes.select("content", "content2", F.coalesce("label", "rep").alias("class_id"))
     found = signed.select("doc_id", "content", "content2").join(classes, ["content", "content2"])

@@ -82,23 +82,51 @@ def test_near_copies_match_pairwise_similarity(spark):
     assert found == dict(enumerate(label))
 
 
-def test_members_unlike_the_hubs_are_still_linked(spark):
-    # Two far members of a large bucket are alike, and unlike all others.
-    groups = [list(range(200)), *([1000 + 10 * k, 1001 + 10 * k] for k in range(15)), *([2000 + k] for k in range(15))]
-    group = {i: k for k, x in enumerate(groups) for i in x}
-    rows = [(i, [1, 2 + i % 2] if i < 200 else [1]) for i in group] + [(5000, [9]), (None, [1])]
-    members = neardup.bucket_members(spark.createDataFrame(rows, "rep long, bands array<long>"))
-    seen = []
-
-    def similar(pairs):
-        new = [(r.a, r.b) for r in pairs.collect()]
-        seen.extend(new)
-        return spark.createDataFrame([p for p in new if group[p[0]] == group[p[1]]], "a long, b long")
-
-    labels = {r.id: r.label for r in neardup.link_members(members, similar).collect()}
-    assert {i: labels.get(i, i) for i in group} == {i: min(groups[k]) for i, k in group.items()}
-    small = len(group) - 200
-    assert len(seen) == len(set(seen)) <= (small + 1) * len(group)
+def edited_copies(count, most):
+    """Copies of one text with up to `most` words replaced: many are too far from
+    the text and from each other. Every tenth is edited a little further again."""
+    draw, base, texts = random.Random(count), words(0, 150).split(), []
+    for i in range(count):
+        copy = texts[-1].split() if i % 10 == 9 else list(base)
+        for _ in range(1 if i % 10 == 9 else draw.randint(0, most)):
+            copy[draw.randrange(150)] = f"edit{draw.random()}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def runs_of_five(text):
+    w = text.replace(".", " ").split()
+    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+
+def test_far_copies_of_a_large_group_are_still_linked(spark):
+    texts = edited_copies(300, 12)
+    sets, label = [runs_of_five(x) for x in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert len(set(label)) > 30 and found == dict(enumerate(label))
+
+
+def test_further_candidates_grow_with_the_group(spark):
+    """All copies are taken as apart and in one bucket, and none is near the text
+    itself; every truly similar pair must be among the candidates."""
+    counts = {}
+    for size in (100, 400):
+        texts = [x for x in edited_copies(size, 30) if len(runs_of_five(x) & runs_of_five(words(0, 150))) < 120]
+        ids = spark.createDataFrame([(i, i) for i in range(len(texts))], "rep long, class long")
+        few, sizes = neardup.rare_holders(neardup.unit_sets(documents(spark, texts), ids, 5), neardup.RARE)
+        members = ids.withColumn("bucket", F.lit(1))
+        both = neardup.pairs_by_rare_units(few, sizes, 0.8).union(neardup.pairs_by_common_units(members, sizes, 0.8))
+        found = {(r.a, r.b) for r in both.collect()}
+        sets = [runs_of_five(x) for x in texts]
+        similar = {(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+        assert similar <= found and similar
+        counts[size] = len(found)
+    assert counts[400] < 8 * counts[100]
 
 
 def test_components_of_chains_and_stars(spark):
