@@ -4,6 +4,8 @@ rules in force on a date, entries no rule reaches, and rounding residue."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,6 +83,48 @@ def overlapping_rules(ds: Dataset) -> DataFrame:
     )
 
 
+def trim_overlapping_rules(ds: Dataset) -> DataFrame:
+    """The rules cut down to the days on which they count, so that a center has
+    at most one rule per cohort and day.
+
+    Of the rules in force for a center and cohort, the one with the latest
+    effective_start counts, then the one with the highest id. One row per rule
+    and unbroken run of such days; a rule that never counts gives none.
+
+    The winner can only change on a cut: the day a window starts, or the day
+    after it ends. A window first gives way to the next rule if that one ends
+    no earlier. This leaves few windows over any cut, even where each new rule
+    of a center was added without closing the ones before it.
+    """
+    group = ["center_id", "cohort_id"]
+    following = Window.partitionBy(*group).orderBy("effective_start", "id")
+    next_start, next_end = F.lead("effective_start").over(following), F.lead("effective_end").over(following)
+    replaced = next_start.isNotNull() & (next_end.isNull() | (next_end >= F.col("effective_end")))
+    windows = _valid_windows(ds.rules.select("id", *group, "percent", "effective_start", "effective_end"))
+    windows = windows.select(
+        *group,
+        F.struct("effective_start", "id", "percent").alias("rule"),
+        F.col("effective_start").alias("first_day"),
+        F.when(replaced, F.least(F.date_sub(next_start, 1), "effective_end")).otherwise(F.col("effective_end")).alias("last_day"),
+    ).where(F.col("last_day").isNull() | (F.col("last_day") >= F.col("first_day")))
+
+    cut = F.explode(F.array_compact(F.array("first_day", F.date_add("last_day", 1))))
+    cuts = windows.select(*[F.col(c).alias(f"_{c}") for c in group], cut.alias("day")).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    covers = in_force(F.col("day"), F.col("first_day"), F.col("last_day"))
+    winners = cuts.join(windows, same & covers, "left").groupBy(*[F.col(f"_{c}").alias(c) for c in group], "day")
+    by_day = Window.partitionBy(*group).orderBy("day")
+    changes = winners.agg(F.max("rule").alias("rule")).withColumn("before", F.lag("rule").over(by_day))
+    runs = changes.where(~F.col("rule").eqNullSafe(F.col("before"))).withColumn("until", F.lead("day").over(by_day))
+    return runs.where(F.col("rule").isNotNull()).select(
+        F.col("rule.id").alias("rule_id"),
+        *group,
+        "rule.percent",
+        F.col("day").alias("effective_start"),
+        F.date_sub("until", 1).alias("effective_end"),
+    )
+
+
 def effective_rule_coverage(ds: Dataset) -> DataFrame:
     """Per center, the maximal date intervals over which the set of rules in
     force does not change, with rule count, percent total and status.

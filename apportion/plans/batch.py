@@ -11,9 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apportion.model import BUDGETS, ENTRY_FEED
+from apportion.model import BUDGETS, ENTRY_FEED, RULE_FEED
 from apportion.operators import allocate as A
 from apportion.operators import feeds as FD
+from apportion.operators import names as N
 from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.operators import validate as V
@@ -230,3 +231,8 @@ def entry_share_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_budget_variance(spark: SparkSession, root: str) -> DataFrame:
     return R.cohort_budget_variance(read_dataset(spark, root), read_feed(spark, root, BUDGETS))
+
+
+def center_name_suggestions(spark: SparkSession, root: str, max_distance: int = N.MAX_DISTANCE) -> DataFrame:
+    feeds = [read_feed(spark, root, name) for name in (ENTRY_FEED, RULE_FEED)]
+    return N.center_name_suggestions(read_dataset(spark, root).centers, *feeds, max_distance)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, exact ANSI arithmetic, and
 # adaptive execution so skewed join partitions are split at run time.
@@ -75,3 +75,11 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
             )
         base = tempfile.mkdtemp(prefix="apportion-")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """frame written once to the shared scratch folder and read back, for
+    results that several outputs of a job use."""
+    path = scratch_root(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

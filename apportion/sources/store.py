@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import BROADCAST_MAX_ROWS, SCHEMAS, STORED_TABLES, Dataset
+from apportion.operators.ids import next_id_base
 from apportion.sources.files import child_names, path_exists
 from apportion.sources.tables import empty_table, table_path
 
@@ -34,6 +35,10 @@ _VERSION = re.compile(r"^v(\d{6,})$")
 _PART = re.compile(r"^p(\d{6,})(?:-.+)?$")
 
 
+def _is_named(part: str, write: str) -> bool:
+    return part.rsplit("/", 1)[-1].partition("-")[2] == write
+
+
 class TableStore:
     def __init__(
         self,
@@ -56,41 +61,76 @@ class TableStore:
     def _version_path(self, name: str, version: int) -> str:
         return f"{self._table_dir(name)}/v{version:06d}"
 
+    def _part_paths(self, name: str, version: int) -> list[str]:
+        """Folders of a version's writes, oldest first, committed or not."""
+        folder = self._version_path(name, version)
+        return [f"{folder}/{child}" for child in child_names(self.spark, folder) if _PART.match(child)]
+
+    def _committed(self, part: str) -> bool:
+        return path_exists(self.spark, f"{part}/_SUCCESS")
+
     def _parts(self, name: str, version: int) -> list[str]:
         """Folders of a version's committed writes, oldest first."""
-        folder = self._version_path(name, version)
-        parts = [f"{folder}/{child}" for child in child_names(self.spark, folder) if _PART.match(child)]
-        return [part for part in parts if path_exists(self.spark, f"{part}/_SUCCESS")]
+        return [part for part in self._part_paths(name, version) if self._committed(part)]
+
+    def _is_whole(self, name: str, version: int) -> bool:
+        return version > 0 and any(map(self._committed, self._part_paths(name, version)))
 
     def versions(self, name: str) -> list[int]:
         """Committed versions that hold the whole table, oldest first."""
-        return [v for v in self._numbers(self._table_dir(name), _VERSION) if v and self._parts(name, v)]
+        return [v for v in self._numbers(self._table_dir(name), _VERSION) if self._is_whole(name, v)]
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest whole version; None if the table was never replaced."""
-        versions = self.versions(name)
-        return self._version_path(name, versions[-1]) if versions else None
+        version = self._current_version(name)
+        return self._version_path(name, version) if version else None
 
     def _current_version(self, name: str) -> int:
-        return max(self.versions(name), default=0)
+        newest_first = reversed(self._numbers(self._table_dir(name), _VERSION))
+        return next((v for v in newest_first if self._is_whole(name, v)), 0)
 
-    def read(self, name: str) -> DataFrame:
+    def _reader(self, name: str):
+        return self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+
+    def _has_base(self, name: str, version: int) -> bool:
+        return not version and self.base is not None and path_exists(self.spark, table_path(self.base, name))
+
+    def read(self, name: str, before: str | None = None) -> DataFrame:
         """The table as last committed, with its declared schema; a table
-        never written reads as empty."""
+        never written reads as empty. `before` names an append of the current
+        version: the table is then read as it was when that append began."""
         version = self._current_version(name)
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         found = []
-        if not version and self.base and path_exists(self.spark, table_path(self.base, name)):
-            found.append(reader.parquet(table_path(self.base, name)))
+        if self._has_base(name, version):
+            found.append(self._reader(name).parquet(table_path(self.base, name)))
         parts = self._parts(name, version)
+        named = [i for i, part in enumerate(parts) if before and _is_named(part, before)]
+        parts = parts[: named[0]] if named else parts
         if parts:
-            found.append(reader.parquet(*parts))
+            found.append(self._reader(name).parquet(*parts))
         if found:
             return reduce(DataFrame.unionByName, found)
         if name not in SCHEMAS:
             raise FileNotFoundError(f"{self._table_dir(name)} has no committed version")
         return empty_table(self.spark, name)
 
+    def last_id(self, name: str) -> int:
+        """The table's largest id, 0 if it has no rows.
+
+        New rows get ids above all earlier ones, so the newest part that has
+        rows holds the largest id; older ones are not read.
+        """
+        version = self._current_version(name)
+        for part in reversed(self._part_paths(name, version)):
+            if self._committed(part) and (largest := next_id_base(self._reader(name).parquet(part))):
+                return largest
+        return next_id_base(self._reader(name).parquet(table_path(self.base, name))) if self._has_base(name, version) else 0
+
+    def state(self, name: str) -> str:
+        """A name for the table's current content; every committed write changes it."""
+        version = self._current_version(name)
+        return f"v{version}p{len(self._parts(name, version))}"
+
     def dataset(self) -> Dataset:
         tables = {name: self.read(name) for name in STORED_TABLES}
         return Dataset(
@@ -108,10 +148,18 @@ class TableStore:
         schema = SCHEMAS[name]
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def written(self, name: str, write: str) -> DataFrame | None:
+        """The rows of the append of that name, in whatever version; None if it
+        has not committed."""
+        for version in {0, *self._numbers(self._table_dir(name), _VERSION)}:
+            for part in self._part_paths(name, version):
+                if _is_named(part, write) and self._committed(part):
+                    return self._reader(name).parquet(part)
+        return None
+
     def appended(self, name: str, write: str) -> bool:
         """Whether an append of that name has committed, in any version."""
-        versions = {0, *self.versions(name)}
-        return any(part.endswith(f"-{write}") for v in versions for part in self._parts(name, v))
+        return self.written(name, write) is not None
 
     def append(self, name: str, rows: DataFrame, write: str | None = None) -> None:
         """Add rows as a new part of the newest version. `write` names the

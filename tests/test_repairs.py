@@ -6,7 +6,7 @@ import datetime as dt
 from apportion.model import SCHEMAS
 from apportion.operators import feeds as FD
 from apportion.operators import reports as R
-from apportion.plans.ledger import remove_repeated_entries
+from apportion.plans.repairs import remove_repeated_entries
 from apportion.sources.store import TableStore
 
 from .builders import D, one_center
