@@ -4,6 +4,7 @@ from apportion.functions.money import (
     allocation_percent,
     coverage_status,
     entry_status,
+    folded_text,
     in_force,
     month_of,
     share_amount,
@@ -15,6 +16,7 @@ __all__ = [
     "allocation_percent",
     "coverage_status",
     "entry_status",
+    "folded_text",
     "in_force",
     "month_of",
     "share_amount",

@@ -1,4 +1,4 @@
-"""Money, date and status expressions.
+"""Money, date, status and name expressions.
 
 Money stays decimal throughout: a Python float literal anywhere in these
 expressions would turn the result into a double and misround cents.
@@ -82,3 +82,11 @@ def allocation_percent(total: Column, amount: Column) -> Column:
     percent = (signed.cast("decimal(36,0)") * F.lit(CENT)).cast("decimal(38,2)")
     zero = F.lit(Decimal("0.00")).cast("decimal(38,2)")
     return F.when(amount == 0, zero).otherwise(percent)
+
+
+def folded_text(column: str) -> Column:
+    """Text with case folded, surrounding blanks dropped and inner runs of
+    blanks made one space: the key under which spellings of one name meet."""
+    return F.lower(
+        F.regexp_replace(F.regexp_replace(F.col(column), r"^[ \t\r\n]+|[ \t\r\n]+$", ""), r"[ \t\r\n]+", " ")
+    )

@@ -10,12 +10,14 @@ aggregate or anti-join that result on the (entry, cohort) pair.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions import in_force, month_of, share_amount, utc_date
-from apportion.model import CENTERS, RULES, Dataset
+from apportion.functions.money import CENT
+from apportion.model import CENTERS, MONEY, RULES, Dataset
 from apportion.operators.joins import join_dimension
 
 DEFAULT_START = dt.date(2019, 1, 1)
@@ -248,6 +250,88 @@ def stale_allocations(ds: Dataset) -> DataFrame:
     )
 
 
+def exact_shares(ds: Dataset) -> DataFrame:
+    """Every rule share of every entry, beside one that loses no cents.
+
+    Each rule first gets its part of the amount (without the sign) rounded
+    down. The cents missing to the rounded total of all parts go one each to
+    the rules that lost the largest fraction, ties to the smallest rule id. All
+    steps are integer arithmetic on cents and hundredths of a percent.
+    """
+    cents = F.abs(F.col("amount_usd") * 100).cast("bigint")
+    matches = rule_matches(ds, ds.entries).withColumn("_raw", cents * (F.col("percent") * 100).cast("bigint"))
+    of_entry = Window.partitionBy("cost_entry_id")
+    parts = matches.select(
+        "*",
+        F.expr("_raw div 10000").alias("_cents"),
+        F.row_number().over(of_entry.orderBy((F.col("_raw") % 10000).desc(), "rule_id")).alias("_place"),
+        F.sum("_raw").over(of_entry).alias("_total"),
+        F.sum(F.expr("_raw div 10000")).over(of_entry).alias("_given"),
+    )
+    missing = F.expr("(_total + 5000) div 10000 - _given")
+    share = F.col("_cents") + F.when(F.col("_place") <= missing, 1).otherwise(0)
+    signed = F.when(F.col("amount_usd") < 0, -share).otherwise(share)
+    return parts.select(
+        "cost_entry_id",
+        "rule_id",
+        "cohort_id",
+        "allocated_amount",
+        (signed.cast("decimal(14,0)") * F.lit(CENT)).cast(MONEY).alias("exact_amount"),
+    )
+
+
+def refreshed_ledger(ds: Dataset) -> tuple[DataFrame, DataFrame]:
+    """(kept, added) ledger rows that bring the ledger up to date with today's
+    rules.
+
+    Hand-made rows (any method but 'rule') and rows of unknown entries stay.
+    Every other pair of an entry and a cohort that a rule names has one row
+    with today's best share: the stored one of that amount with the smallest
+    id, or else an added one.
+    """
+    pair = ["cost_entry_id", "cohort_id"]
+    by_rule = F.col("method").eqNullSafe(RULE_METHOD)
+    hand_made, rule_rows = ds.ledger.where(~by_rule), ds.ledger.where(by_rule)
+    entries = ds.entries.select(F.col("id").alias("cost_entry_id"))
+    current = best_share_per_pair(rule_matches(ds, ds.entries), ds.is_small(RULES))
+    wanted = current.join(stored_pairs(hand_made), pair, "left_anti")
+    stored = rule_rows.groupBy(*pair, "allocated_amount").agg(
+        F.min("id").alias("id"), F.min_by("created_at", "id").alias("created_at")
+    )
+    both = wanted.join(stored, [*pair, "allocated_amount"], "left")
+    columns = ds.ledger.columns
+    kept = [hand_made, rule_rows.join(entries, "cost_entry_id", "left_anti"), both.where(F.col("id").isNotNull())]
+    return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in kept]), both.where(F.col("id").isNull())
+
+
+def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pairs of an entry and a cohort whose rows differ between two ledgers.
+
+    Rows count as often as they occur, whatever their id and created_at. Both
+    ledgers are stacked and equal rows counted, so neither is joined.
+    """
+    columns = ["cost_entry_id", "cohort_id", "allocated_amount", "method"]
+    rows = before.select(*columns, F.lit(1).alias("was"), F.lit(0).alias("is")).unionByName(
+        after.select(*columns, F.lit(0).alias("was"), F.lit(1).alias("is"))
+    )
+    counted = rows.groupBy(*columns).agg(F.sum("was").alias("was"), F.sum("is").alias("is"))
+    zero = F.lit(0).cast("bigint")
+    pairs = counted.groupBy("cost_entry_id", "cohort_id").agg(
+        F.sum(F.greatest(F.col("was") - F.col("is"), zero)).alias("removed_rows"),
+        F.sum(F.greatest(F.col("is") - F.col("was"), zero)).alias("added_rows"),
+        *[
+            F.coalesce(F.sum(F.col("allocated_amount") * F.col(side)), zero).cast("decimal(22,2)").alias(name)
+            for side, name in (("was", "amount_before"), ("is", "amount_after"))
+        ],
+        F.sum("was").alias("was"),
+        F.sum("is").alias("is"),
+    )
+    change = F.when(F.col("was") == 0, "added").when(F.col("is") == 0, "removed").otherwise("changed")
+    return pairs.where((F.col("removed_rows") > 0) | (F.col("added_rows") > 0)).select(
+        "cost_entry_id", "cohort_id", change.alias("change"), "removed_rows", "added_rows", "amount_before", "amount_after"
+    )
+
+
 def manual_rows_at_risk(ds: Dataset, start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
     """Ledger rows not written by rules that recalculating [start, end] would
     delete."""

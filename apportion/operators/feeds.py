@@ -7,10 +7,10 @@ lookup is a dimension-sized table and is broadcast once its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apportion.functions import month_of, utc_date
+from apportion.functions import folded_text, month_of, utc_date
 from apportion.model import CENTERS, COHORTS, Dataset
 from apportion.operators.joins import join_dimension
 
@@ -194,6 +194,34 @@ def repeated_copies(entries: DataFrame) -> DataFrame:
     return found.select(F.col("id").alias("removed_id"), "kept_id", "amount_usd")
 
 
+def likely_duplicates(entries: DataFrame, days: int = 7) -> DataFrame:
+    """Entries probably booked twice: equal amount and vendor (but for case and
+    blanks) as the entry before it, at most `days` days earlier.
+
+    Later exact copies are left out, as are entries without a vendor or money.
+    Entries of one vendor and amount are compared within stretches of time at
+    least that long; only the last of a stretch meets the first of the next. So
+    a vendor with very many equal payments is spread over tasks.
+    """
+    copies = repeated_copies(entries).select(F.col("removed_id").alias("id"))
+    payments = entries.where(F.col("vendor").isNotNull() & (F.col("amount_usd") != 0)).join(copies, "id", "left_anti")
+    stretch = F.floor(F.unix_date("incurred_on") / max(days, 30)).alias("stretch")
+    group = ["payee", "amount_usd"]
+    dated = payments.select(folded_text("vendor").alias("payee"), "amount_usd", "incurred_on", "id", "center_id", stretch)
+    row = F.struct("incurred_on", "id", "center_id")
+    lasts = dated.groupBy(*group, (F.col("stretch") + 1).alias("stretch")).agg(F.max(row).alias("last"))
+    in_stretch = Window.partitionBy(*group, "stretch").orderBy("incurred_on", "id")
+    ordered = dated.withColumn("before", F.lag(row).over(in_stretch)).join(lasts, [*group, "stretch"], "left")
+    apart = F.datediff("incurred_on", F.col("earlier.incurred_on"))
+    return ordered.withColumn("earlier", F.coalesce("before", "last")).where(apart <= days).select(
+        F.col("id").alias("entry_id"),
+        F.col("earlier.id").alias("earlier_id"),
+        apart.alias("days_apart"),
+        "amount_usd",
+        F.col("center_id").eqNullSafe(F.col("earlier.center_id")).alias("same_center"),
+    )
+
+
 def new_centers(centers: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed centers whose name is new, one per name: the smallest owner, then
     notes (nulls lowest). Rows with a null name are kept, so the caller can

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.functions import to_money_sum
-from apportion.operators.reports import folded_text
+from apportion.functions import folded_text, to_money_sum
 
 MAX_DISTANCE = 2
 

@@ -22,6 +22,7 @@ from apportion.functions import (
     allocation_percent,
     coverage_status,
     entry_status,
+    folded_text,
     month_of,
     to_money_sum,
 )
@@ -459,14 +460,6 @@ def register_views(ds: Dataset, prefix: str = "v_") -> list[str]:
     return names
 
 
-def folded_text(column: str):
-    """Text with case folded, surrounding blanks dropped and inner runs of
-    blanks made one space: the key under which spellings of one name meet."""
-    return F.lower(
-        F.regexp_replace(F.regexp_replace(F.col(column), r"^[ \t\r\n]+|[ \t\r\n]+$", ""), r"[ \t\r\n]+", " ")
-    )
-
-
 def vendor_spend(ds: Dataset) -> DataFrame:
     """Spend per vendor once spellings that differ only in case or blanks
     are taken together, with how many spellings were seen. Entries of

@@ -236,3 +236,11 @@ def cohort_budget_variance(spark: SparkSession, root: str) -> DataFrame:
 def center_name_suggestions(spark: SparkSession, root: str, max_distance: int = N.MAX_DISTANCE) -> DataFrame:
     feeds = [read_feed(spark, root, name) for name in (ENTRY_FEED, RULE_FEED)]
     return N.center_name_suggestions(read_dataset(spark, root).centers, *feeds, max_distance)
+
+
+def exact_shares(spark: SparkSession, root: str) -> DataFrame:
+    return A.exact_shares(read_dataset(spark, root))
+
+
+def likely_duplicate_entries(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return FD.likely_duplicates(read_dataset(spark, root).entries, days)
