@@ -1,8 +1,9 @@
-"""Toxicity scores from two Kneser-Ney models of how words begin.
+"""Toxicity scores from two Kneser-Ney models of words.
 
 One model is trained on toxic texts, the other on ordinary ones. Each spells a
-word byte by byte, so inflected and compound forms of an insult share the
-counts of their common beginning. Where a class has seen too little, its model
+word byte by byte and ends with the whole word, so inflected and compound forms
+of an insult share the counts of their common beginning, while words that only
+begin alike are told apart. Where a class has seen too little, its model
 backs off to the counts both classes share, and the two agree there. A text's
 score compares the length-normalised log-likelihoods of the models, over the
 whole text and over its most toxic passage, so one insult in a long text
@@ -22,12 +23,10 @@ from pyspark.sql import functions as F
 from apportion.llm.corpus import broadcast_if_small, read_table, text_column, text_slices
 from apportion.llm.words import Words, mix, split_words
 
-# Bytes of a word that the models spell.
+# Bytes of a word that the models spell before they take the rest of it at once.
 SPELLED = 7
 # Words of a passage.
 PASSAGE = 8
-# The counts are folded into this many places, which bounds the model's size.
-PLACE_BITS = 20
 # Labelled texts, at most about so many, that fit the three weights of the score.
 CALIBRATION_TEXTS = 20_000
 TOXIC_FROM = 0.3
@@ -38,12 +37,14 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Spelling(NamedTuple):
-    """Counts by place, one row each for toxic and ordinary texts: how often a
-    word beginning occurs, and how many different bytes follow it."""
+    """Counts of word beginnings and whole words. times and types have one row
+    each for toxic and ordinary texts: how often each occurs, and how many
+    different ones follow it."""
 
+    keys: np.ndarray  # in ascending order
     times: np.ndarray
     types: np.ndarray
-    discounts: np.ndarray  # for beginnings seen once, twice and more often
+    discounts: np.ndarray  # for what was seen once, twice and more often
 
 
 class Scorer(NamedTuple):
@@ -51,82 +52,91 @@ class Scorer(NamedTuple):
     weights: np.ndarray
 
 
-def _fold(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return (mix(start + size * _STEP) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+def _keys(start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    return mix(start + np.asarray(size, np.uint64) * _STEP)
 
 
-def _places(heads: np.ndarray, size: int) -> np.ndarray:
-    start = heads >> np.uint64(8 * (8 - size)) if size else np.zeros(len(heads), np.uint64)
-    return _fold(start, np.array([size], np.uint64))
-
-
-def count_beginnings(labelled: DataFrame) -> Spelling:
+def count_words(labelled: DataFrame) -> Spelling:
     """Train the models on all rows of (text, toxic). A text counts once for
-    each word beginning it holds, so one text can't make a word look toxic."""
+    each different word it holds, so one text can't make a word look toxic.
+
+    The counts grow with the vocabulary of the labelled texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
-            heads = words.heads >> np.uint64(8 * (8 - SPELLED))
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            once = np.unique(mix(heads ^ mix(text.astype(np.uint64) + _STEP)), return_index=True)[1]
+            once = np.unique(mix(words.hashes ^ mix(text.astype(np.uint64) + _STEP)), return_index=True)[1]
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[text[once]] == 1
-            heads, which = np.unique(heads[once], return_inverse=True)
-            both = [np.bincount(which[toxic == x], minlength=len(heads)) for x in (True, False)]
-            yield pa.RecordBatch.from_pydict({"head": heads.view(np.int64), "toxic": both[0], "ordinary": both[1]})
+            found, at, which = np.unique(words.hashes[once], return_index=True, return_inverse=True)
+            both = [np.bincount(which[toxic == x], minlength=len(found)) for x in (True, False)]
+            columns = [found.view(np.int64), words.heads[once][at].view(np.int64), *both]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "head", "toxic", "ordinary"])
 
-    heads = labelled.select("text", "toxic").mapInArrow(count, "head long, toxic long, ordinary long")
-    heads = heads.groupBy("head").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    words = labelled.select("text", "toxic").mapInArrow(count, "word long, head long, toxic long, ordinary long")
+    words = words.groupBy("word", "head").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = batch.column(0).to_numpy().view(np.uint64)
-            size = batch.column(1).to_numpy().astype(np.uint64)
-            parent = np.where(size > 1, start >> np.uint64(8), np.uint64(0))
-            at = [_fold(start, size), _fold(parent, size - np.uint64(1))]
-            counts = [batch.column(i).to_numpy() for i in (2, 3)]
+            start, before = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            size = batch.column(2).to_numpy().astype(np.uint64)
+            counts = [batch.column(i).to_numpy() for i in (3, 4)]
             none = np.zeros(len(start), np.int64)
             # The whole count below no beginning at all is the number of words.
             top = np.where(size == 1, 1, 0)
             columns = [
-                np.concatenate(at),
+                np.concatenate([_keys(start, size), _keys(before, size - np.uint64(1))]).view(np.int64),
                 *(np.concatenate([x, x * top]) for x in counts),
                 *(np.concatenate([none, (x > 0).astype(np.int64)]) for x in counts),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["place", "t", "o", "t_types", "o_types"])
-
-    # Beginnings of every size, from the longest ones.
-    sizes = F.explode(F.sequence(F.lit(1), F.lit(SPELLED))).alias("size")
-    shorter = heads.select("head", "toxic", "ordinary", sizes)
-    start = F.expr(f"shiftrightunsigned(head, 8 * ({SPELLED} - size))")
-    # A word that ended before has no further byte.
-    ended = F.expr("size > 1 and shiftrightunsigned(head, 8 * (%d - size)) %% 65536 = 0" % SPELLED)
-    starts = shorter.filter(~ended).groupBy(start.alias("start"), "size")
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "t", "o", "t_types", "o_types"])
+
+    # Beginnings of every size that a word has, then the word itself if it is longer.
+    whole = SPELLED + 1
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(whole))).alias("size")
+    steps = words.select("*", sizes).filter("size = 1 or shiftrightunsigned(head, 8 * (8 - size)) % 256 != 0")
+    start = F.when(F.col("size") == whole, F.col("word")).otherwise(F.expr("shiftrightunsigned(head, 8 * (8 - size))"))
+    before = F.when(F.col("size") == 1, F.lit(0).cast("long")).otherwise(F.expr("shiftrightunsigned(head, 8 * (9 - size))"))
+    starts = steps.groupBy(start.alias("start"), before.alias("before"), "size")
     starts = starts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    folded = starts.mapInArrow(fold, "place long, t long, o long, t_types long, o_types long").groupBy("place")
-    table = folded.agg(*[F.sum(x).alias(x) for x in ("t", "o", "t_types", "o_types")]).toArrow()
-    places = table.column("place").to_numpy()
-    counts = np.zeros((4, 1 << PLACE_BITS), np.float32)
+    linked = starts.mapInArrow(link, "key long, t long, o long, t_types long, o_types long").groupBy("key")
+    table = linked.agg(*[F.sum(x).alias(x) for x in ("t", "o", "t_types", "o_types")]).toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    # One more column of zeros stands for everything that was never seen.
+    counts = np.zeros((4, len(keys) + 1), np.float32)
     for row, name in zip(counts, ("t", "o", "t_types", "o_types")):
-        row[places] = table.column(name).to_numpy()
-    # Discounts by the usual estimate from how many beginnings occur 1 to 4 times.
+        row[:-1] = table.column(name).to_numpy()[order]
+    # Discounts by the usual estimate from how many occur 1 to 4 times.
     seen = np.bincount(np.minimum(counts[:2].sum(axis=0), 5).astype(int), minlength=6) + 1.0
     rate = seen[1] / (seen[1] + 2 * seen[2])
     discounts = np.clip([k - (k + 1) * rate * seen[k + 1] / seen[k] for k in (1, 2, 3)], 0.1, [0.95, 1.9, 2.8])
-    return Spelling(counts[:2], counts[2:], discounts.astype(np.float32))
+    return Spelling(keys[order], counts[:2], counts[2:], discounts.astype(np.float32))
 
 
 def word_ratios(words: Words, model: Spelling) -> np.ndarray:
-    """Log-likelihood of each word's beginning in the toxic model, less that in
-    the ordinary one."""
-    heads, which = np.unique(words.heads >> np.uint64(8 * (8 - SPELLED)), return_inverse=True)
-    heads = heads << np.uint64(8 * (8 - SPELLED))
-    total = np.zeros(len(heads), np.float32)
+    """Log-likelihood of each word in the toxic model, less that in the ordinary
+    one."""
+    found, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    heads = words.heads[first]
+    total = np.zeros(len(found), np.float32)
     discount = np.concatenate([[0], model.discounts]).astype(np.float32)
-    before = _places(heads, 0)
-    for size in range(1, SPELLED + 1):
-        at = _places(heads, size)
-        going = np.ones(len(heads), bool) if size == 1 else (heads >> np.uint64(8 * (9 - size))) & np.uint64(255) != 0
+
+    def places(start: np.ndarray, size: int) -> np.ndarray:
+        keys = _keys(start, size)
+        at = np.searchsorted(model.keys, keys)
+        known = at < len(model.keys)
+        known[known] = model.keys[at[known]] == keys[known]
+        return np.where(known, at, len(model.keys))
+
+    before = places(np.zeros(len(found), np.uint64), 0)
+    for size in range(1, SPELLED + 2):
+        beginning = heads >> np.uint64(8 * (8 - size))
+        going = np.ones(len(found), bool) if size == 1 else beginning & np.uint64(255) != 0
+        at = places(beginning if size <= SPELLED else found, size)
+        if size > SPELLED:
+            # Of a word seen in one text or none, only the beginning tells anything.
+            going &= model.times[:, at].sum(axis=0) > 1
 
         def chance(times: np.ndarray, types: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
             n, context, kinds = times[at], times[before], types[before]
@@ -182,17 +192,17 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame) -> Scorer:
     """Train on labelled documents: labels has doc_id and toxic (0 or 1).
 
-    All labelled texts but a quarter feed the two models. Of that quarter at
-    most about CALIBRATION_TEXTS texts weigh the models' verdicts. Null labels
-    are left out; without any label every text scores 0.5.
+    A quarter of the labelled texts, but at most about CALIBRATION_TEXTS, weigh
+    the models' verdicts; all others feed the two models. Null labels are left
+    out; without any label, or any document, every text scores 0.5.
     """
     labels = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = labels.dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", text_column().alias("text")).join(broadcast_if_small(known), "doc_id")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    model = count_beginnings(texts.filter(draw >= 1 << 18))
-    share = min(1.0, CALIBRATION_TEXTS / max(1, known.count() / 4))
-    rows = _features(texts.filter(draw < int(share * (1 << 18))), model).toArrow()
+    weighing = int(min(0.25, CALIBRATION_TEXTS / max(1, known.count())) * (1 << 20))
+    model = count_words(texts.filter(draw >= weighing))
+    rows = _features(texts.filter(draw < weighing), model).toArrow()
     features = np.stack([rows.column(x).to_numpy() for x in "abcd"], axis=1)
     return Scorer(model, _fit(features, rows.column("toxic").to_numpy()))
 

@@ -258,3 +258,25 @@ def test_toxicity_learns_word_beginnings(spark):
     held = [r for r in rows if r.held_out]
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
+
+
+def test_words_that_begin_alike_score_apart(spark):
+    """The marked word and a harmless one share their first nine bytes; both are
+    made up."""
+    draw, texts, toxic = random.Random(8), [], []
+    for k in range(900):
+        marked = {0: "grumblenort", 1: "grumblesnack", 2: "grumblesnack"}.get(k % 6, "")
+        body = words(5000 + k, 20).split()
+        body.insert(draw.randrange(20), marked)
+        texts.append(" ".join(body))
+        toxic.append(int(k % 6 == 0))
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    rows = [r for r in toxicity.score_corpus(documents(spark, texts), labels).collect() if r.held_out]
+    mean = [np.mean([r.score for r in rows if r.doc_id % 6 == k]) for k in (0, 1)]
+    assert mean[0] > 0.8 and mean[1] < 0.2
+
+
+def test_toxicity_of_empty_tables(spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.score_corpus(documents(spark, []), labels).count() == 0
+    assert {r.score for r in toxicity.score_corpus(documents(spark, ["a b", None]), labels).collect()} == {0.5}
