@@ -36,13 +36,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
     """df marked for broadcasting if its rows, counted, are at most max_rows.
 
     Larger tables come back as they are and are joined by a shuffle. df should
-    be a stored table, so that counting it is cheap.
+    be a stored table, so that counting it is cheap. Where `lists` names an
+    array column, each of its elements counts as a row.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    if lists:
+        rows = df.agg(F.count("*") + F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()[0]
+    else:
+        rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

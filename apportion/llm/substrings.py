@@ -38,7 +38,7 @@ ANCHOR = 16
 WIDTHS = (32, 4, 1)
 
 # Bytes of text worked on together; each takes about a hundred bytes of memory.
-SLICE = 1 << 20
+SLICE = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = "core long, hull long, doc long, start int, count int, anchor int"
@@ -136,7 +136,7 @@ def _smaller_groups(texts: DataFrame, groups: DataFrame, width: int, length: int
     each = groups.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("groups"))
     each = stored(each, "open-groups")
     # Copies of a row have the same text, so one of them stands for all.
-    return texts.join(broadcast_if_small(each), "doc").select("doc", "text", "groups").mapInArrow(cut, _GROUP)
+    return texts.join(broadcast_if_small(each, lists="groups"), "doc").select("doc", "text", "groups").mapInArrow(cut, _GROUP)
 
 
 def compare_neighbours(groups: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    found = texts.join(broadcast_if_small(runs), "doc", "left").select("doc_id", "text", "starts", "ends")
+    found = texts.join(broadcast_if_small(runs, lists="starts"), "doc", "left").select("doc_id", "text", "starts", "ends")
     return found.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
