@@ -40,6 +40,9 @@ WIDTHS = (32, 4, 1)
 # Bytes of text worked on together; each takes about a hundred bytes of memory.
 SLICE = 1 << 19
 
+# Elements that the lists of a broadcast table may have, about 50 MB.
+LIST_ELEMENTS = 2_000_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = "core long, hull long, doc long, start int, count int, anchor int"
 _COMPARED = _GROUP + ", same boolean, near boolean, edge int, part int"
@@ -96,6 +99,13 @@ def _batch(core: np.ndarray, hull: np.ndarray, *rest: np.ndarray) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(columns, ["core", "hull", "doc", "start", "count", "anchor"])
 
 
+def with_lists(texts: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The texts whose doc is in a stored table, with its columns. If the lists
+    in `column` are too long to broadcast, just these texts are shuffled."""
+    lists = broadcast_if_small(table, LIST_ELEMENTS, column)
+    return texts.join(broadcast_if_small(table.select("doc")), "doc", "left_semi").join(lists, "doc")
+
+
 def _first_groups(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SLICE):
@@ -136,7 +146,7 @@ def _smaller_groups(texts: DataFrame, groups: DataFrame, width: int, length: int
     each = groups.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("groups"))
     each = stored(each, "open-groups")
     # Copies of a row have the same text, so one of them stands for all.
-    return texts.join(broadcast_if_small(each, lists="groups"), "doc").select("doc", "text", "groups").mapInArrow(cut, _GROUP)
+    return with_lists(texts, each, "groups").select("doc", "text", "groups").mapInArrow(cut, _GROUP)
 
 
 def compare_neighbours(groups: DataFrame) -> DataFrame:
@@ -242,7 +252,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    found = texts.join(broadcast_if_small(runs, lists="starts"), "doc", "left").select("doc_id", "text", "starts", "ends")
+    held = broadcast_if_small(runs.select("doc"))
+    whole = texts.join(held, "doc", "left_anti").selectExpr("doc_id", "text", "null as starts", "null as ends")
+    found = with_lists(texts, runs, "starts").select("doc_id", "text", "starts", "ends").union(whole)
     return found.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 

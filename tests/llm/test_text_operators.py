@@ -273,7 +273,7 @@ def test_words_that_begin_alike_score_apart(spark):
     labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
     rows = [r for r in toxicity.score_corpus(documents(spark, texts), labels).collect() if r.held_out]
     mean = [np.mean([r.score for r in rows if r.doc_id % 6 == k]) for k in (0, 1)]
-    assert mean[0] > 0.8 and mean[1] < 0.2
+    assert mean[0] > toxicity.REJECTED_FROM and mean[1] < toxicity.TOXIC_FROM / 2
 
 
 def test_toxicity_of_empty_tables(spark):
