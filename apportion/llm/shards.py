@@ -87,31 +87,36 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float = 0.002) -> li
     return sorted(x for x in found if x is not None)
 
 
-def shard_rows(df: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.002) -> DataFrame:
+def shard_rows(
+    df: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.002, then: Column | None = None
+) -> DataFrame:
     """df with `shard` (0 to shards - 1) and `slot` (0, 1, ... in each shard).
 
     Shards are ranges of the bigint `key` with nearly equal sums of `size`.
-    Null keys or sizes are errors of the caller. Columns of df named shard or
-    slot are replaced. An empty table stays empty.
+    Slots follow the key, then `then`, which makes them repeatable where keys are
+    equal. Null keys or sizes are errors of the caller. Columns of df named shard
+    or slot are replaced, all others stay. An empty table stays empty.
     """
     thin = stored(df.select(key.alias("key"), size.cast("long").alias("size")), "shard-keys")
     splitters = find_splitters(thin, shards, tolerance) if shards > 1 else []
     slices = max(16, thin.count() // (shards * ROWS_PER_SLICE) + 1)
     names = [c for c in df.columns if c.lower() not in ("shard", "slot")]
 
-    def placed(rows: DataFrame, by: Column) -> DataFrame:
-        shard = F.size(F.filter(F.array(*[F.lit(x) for x in splitters]), lambda x: x <= by)) if splitters else F.lit(0)
-        part = F.pmod(F.xxhash64(by), F.lit(slices))
-        return rows.withColumns({"_key": by, "_shard": shard.cast("int"), "_slice": part.cast("int")})
+    def placed(rows: DataFrame) -> DataFrame:
+        below = F.filter(F.array(*[F.lit(x) for x in splitters]), lambda x: x <= F.col("key"))
+        part = F.pmod(F.xxhash64("key"), F.lit(slices)).cast("int")
+        return rows.withColumns({"shard": F.size(below) if splitters else F.lit(0), "slice": part})
 
     # One row per slice: where its numbers start within the shard.
-    counts = placed(thin, F.col("key")).groupBy("_shard", "_slice").count()
-    before = Window.partitionBy("_shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_shard", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    order = Window.partitionBy("_shard", "_slice").orderBy("_key")
-    numbered = placed(df.select(names), key).withColumn("_row", F.row_number().over(order) - 1)
-    return numbered.join(F.broadcast(starts), ["_shard", "_slice"]).select(
-        *names, F.col("_shard").alias("shard"), (F.col("_start") + F.col("_row")).alias("slot")
+    counts = placed(thin).groupBy("shard", "slice").count()
+    before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    order = Window.partitionBy("shard", "slice").orderBy("key", "then")
+    # The row's own columns are kept together, so their names can't clash with these.
+    whole = df.select(F.struct(*names).alias("row"), key.alias("key"), (key if then is None else then).alias("then"))
+    numbered = placed(whole).withColumn("place", F.row_number().over(order) - 1)
+    return numbered.join(F.broadcast(starts), ["shard", "slice"]).select(
+        "row.*", "shard", (F.col("start") + F.col("place")).alias("slot")
     )
 
 
@@ -130,7 +135,7 @@ def byte_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame
         F.crc32(text.cast("binary")).alias("text_crc32"),
         text_key(text, F.col("doc_id")).alias("key"),
     )
-    placed = shard_rows(rows, F.col("key"), F.col("size"), shards)
+    placed = shard_rows(rows, F.col("key"), F.col("size"), shards, then=F.col("doc_id"))
     return placed.select(
         "doc_id",
         "size",

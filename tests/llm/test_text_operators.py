@@ -162,6 +162,16 @@ def test_shards_have_equal_sizes_and_gapless_slots(spark):
     assert all(sorted(r.slot for r in x) == list(range(len(x))) for x in by_shard)
 
 
+def test_sharded_rows_keep_their_columns(spark):
+    columns = "id long, key string, slice string, start string, row string, _key string, Slot string"
+    rows = [(i, f"k{i}", "a", "b", None, f"x{i}", "old") for i in range(40)]
+    found = shards.shard_rows(spark.createDataFrame(rows, columns), F.col("id") % 2, F.lit(1), 2, then=-F.col("id")).collect()
+    assert {tuple(r)[:6] for r in found} == {r[:6] for r in rows}
+    # Equal keys stand together, in the order of the second column.
+    even = [r.id for r in sorted(found, key=lambda r: (r.shard, r.slot)) if r.id % 2 == 0]
+    assert even == sorted(even, reverse=True)
+
+
 def test_packing_holds_every_id_once(spark):
     content, texts = tokenizer_file("word_bpe_49k.json"), [*TEXTS, words(9, 4000), words(10, 1500)]
     codec = Encoder(content).tokenizer
