@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import BUDGETS, ENTRY_FEED, RULE_FEED
 from apportion.operators import allocate as A
+from apportion.operators import closing as C
 from apportion.operators import feeds as FD
 from apportion.operators import names as N
+from apportion.operators import proposals as P
 from apportion.operators import reports as R
 from apportion.operators import rules as RU
 from apportion.operators import validate as V
@@ -244,3 +246,27 @@ def exact_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def likely_duplicate_entries(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return FD.likely_duplicates(read_dataset(spark, root).entries, days)
+
+
+def restated_months(spark: SparkSession, root: str, close_days: int = C.CLOSE_DAYS) -> DataFrame:
+    return C.restated_months(read_dataset(spark, root), close_days)
+
+
+def cohort_full_cost(spark: SparkSession, root: str) -> DataFrame:
+    return C.cohort_full_cost(read_dataset(spark, root))
+
+
+def accrual_estimate(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_ACCRUAL_MONTH) -> DataFrame:
+    return C.accrual_estimate(read_dataset(spark, root), as_of)
+
+
+def unusual_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return C.unusual_amounts(read_dataset(spark, root))
+
+
+def complete_rules(spark: SparkSession, root: str) -> DataFrame:
+    return P.complete_rules(read_dataset(spark, root))
+
+
+def rules_from_manual_rows(spark: SparkSession, root: str) -> DataFrame:
+    return P.rules_from_manual_rows(read_dataset(spark, root))

@@ -17,6 +17,7 @@ from apportion.functions import to_money_sum
 from apportion.model import ENTRIES, LEDGER, RULES, SCHEMAS, STORED_TABLES
 from apportion.operators.feeds import repeated_copies
 from apportion.operators.ids import assign_ids
+from apportion.operators.proposals import complete_rules
 from apportion.operators.quarantine import faulty_rows
 from apportion.operators.rules import trim_overlapping_rules
 from apportion.session import staged
@@ -24,6 +25,7 @@ from apportion.sources.store import TableStore
 
 REMOVED_ENTRIES = "removed_entries"
 REMOVED_ALLOCATIONS = "removed_allocations"
+PROPOSED_RULES = "proposed_rules"
 
 
 def _broadcast_if_small(ids: DataFrame, store: TableStore) -> DataFrame:
@@ -86,6 +88,20 @@ def store_trimmed_rules(store: TableStore) -> DataFrame:
     return trimmed
 
 
+def propose_complete_rules(store: TableStore) -> DataFrame:
+    """Store rules that allocate every expense in full (complete_rules) as a
+    table of their own, proposed_rules, and return it.
+
+    It has the columns of the rules, which stay as they are. Its ids follow the
+    largest one of the rules, so both can be told apart in one table.
+    """
+    proposed = staged(complete_rules(store.dataset()), "complete-rules")
+    rows = assign_ids(proposed, store.last_id(RULES), distinct_rows=True)
+    rows = rows.withColumn("rationale", F.lit("complete split")).withColumn("created_at", F.current_timestamp())
+    store.replace(PROPOSED_RULES, rows.select(*[f.name for f in SCHEMAS[RULES].fields]))
+    return store.read(PROPOSED_RULES)
+
+
 def enforce_constraints(store: TableStore, clean: TableStore) -> DataFrame:
     """Split the stored tables into clean ones, written to the store `clean`,
     and a quarantine of the rows that break a constraint.
