@@ -188,19 +188,20 @@ def late_entry_shares(ds: Dataset, since: dt.datetime) -> DataFrame:
     return missing_shares(ds, rule_matches(ds, late))
 
 
-def recalculation_plan(ds: Dataset, start: dt.date | None, end: dt.date | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(kept, deleted, inserted) ledger rows for recalculating [start, end].
+def recalculation_plan(ds: Dataset, start: dt.date | None, end: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """(kept, inserted) ledger rows for recalculating [start, end].
 
-    Every ledger row of an entry dated in range is deleted, whatever its
-    method; compute_shares' rows for the range replace them.
+    Every other ledger row, being one of an entry dated in range, is deleted,
+    whatever its method; compute_shares' rows for the range replace them. The
+    ids are joined as they are, so adaptive execution can split an entry with
+    very many rows.
     """
-    ids = entries_in_range(ds.entries, start, end).select(F.col("id").alias("cost_entry_id")).distinct()
+    ids = entries_in_range(ds.entries, start, end).select(F.col("id").alias("cost_entry_id"))
     kept = ds.ledger.join(ids, "cost_entry_id", "left_anti")
-    deleted = ds.ledger.join(ids, "cost_entry_id", "left_semi")
     inserted = compute_shares(ds, start, end).select(
         "cost_entry_id", "cohort_id", "allocated_amount", "method"
     )
-    return kept, deleted, inserted
+    return kept, inserted
 
 
 def current_shares_by_entry(ds: Dataset) -> DataFrame:

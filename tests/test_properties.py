@@ -59,16 +59,15 @@ def test_extending_an_empty_ledger_equals_recalculating(ds):
     assert A.allocation_conflicts(ds, QUIET_START, QUIET_END).count() == 0
     empty = ds.replace(ledger=empty_table(ds.entries.sparkSession, "allocations"))
     pending = A.pending_allocations(empty, QUIET_START, QUIET_END)
-    _, _, inserted = A.recalculation_plan(empty, QUIET_START, QUIET_END)
+    _, inserted = A.recalculation_plan(empty, QUIET_START, QUIET_END)
     assert_same_rows(rows_of_spark(pending), rows_of_spark(inserted))
 
 
 def test_recalculation_keeps_rows_outside_the_range(ds):
-    kept, deleted, _ = A.recalculation_plan(ds, QUIET_START, QUIET_END)
+    kept, _ = A.recalculation_plan(ds, QUIET_START, QUIET_END)
     in_range = A.entries_in_range(ds.entries, QUIET_START, QUIET_END).select(F.col("id").alias("cost_entry_id"))
     outside = ds.ledger.join(in_range, "cost_entry_id", "left_anti")
     assert_same_rows(rows_of_spark(kept), rows_of_spark(outside))
-    assert kept.count() + deleted.count() == ds.ledger.count()
 
 
 def test_reports_register_as_sql_views(ds):
