@@ -3,8 +3,8 @@
 Related documents come to the same shard from anywhere in the corpus: a
 document's place is decided by a few of its token ids, drawn so that documents
 draw the same id with a chance that grows with the BM25 weight they share. Each
-shard is a range of these places and builds a BM25 index, whose document
-frequencies are those of the whole corpus. A sequence starts with a seed
+shard is a run of documents in the order of these places and builds a BM25
+index, whose document frequencies are those of the whole corpus. A sequence starts with a seed
 document; the index ranks the unused documents of the shard by how well they
 match the seed, and they fill the rest of the window. The document that no
 longer fits is cut, and its remainder seeds the next sequence, so only a
@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +29,13 @@ from apportion.llm.words import mix
 
 WINDOW = 4096
 END_ID = 2
-# Documents of one shard, on average.
+# Documents of one shard, on average; a shard never holds twice as many.
 SHARD_DOCUMENTS = 1000
+# Ranges of places that documents are dealt to, at most. In larger corpora a range
+# is cut into several shards.
+RANGES = 10_000
 _K1, _B = 1.2, 0.75
-# Documents per shard whose places tell where shards begin.
+# Documents per range, on average, whose places tell where ranges begin.
 SAMPLED = 50
 # Bits of a place that each drawn token id takes; the rest tells copies apart.
 _DRAWN_BITS = (20, 16, 12)
@@ -153,6 +155,31 @@ def fill_windows(documents: list[np.ndarray], corpus: Frequencies, window: int =
         sequence += 1
 
 
+def cut_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in the order of `range`, cut into shards of one range each. A range
+    with twice SHARD_DOCUMENTS rows or more is cut into shards of that size."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        range_ = batch.column("range").to_numpy()
+        ends = np.append(np.flatnonzero(np.diff(range_)) + 1, len(range_))
+        for start, end in zip(np.append(0, ends[:-1]).tolist(), ends.tolist()):
+            if held and held[0].column("range")[0].as_py() != range_[start]:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+            held.append(batch.slice(start, end - start))
+            rows += end - start
+            while rows >= 2 * SHARD_DOCUMENTS:
+                table = pa.Table.from_batches(held)
+                yield table.slice(0, SHARD_DOCUMENTS)
+                held = table.slice(SHARD_DOCUMENTS).to_batches()
+                rows -= SHARD_DOCUMENTS
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def count_frequencies(encoded: DataFrame, dtype: str, ids: int) -> Frequencies:
     """Frequencies over all rows of (rest), the bytes of token ids below `ids`.
     Rows without ids don't count as documents."""
@@ -213,28 +240,43 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "rest"):
-            yield batch.append_column("shard", pa.array(np.searchsorted(begins.value, placed(batch), "right")))
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "doc_tokens"], ignore_index=True)
-        rests = shard["rest"][shard["rest"].str.len() > 0]
+            place = placed(batch)
+            # Spark sorts signed numbers: the highest bit is turned to keep the order.
+            signed = pa.array((place ^ np.uint64(1 << 63)).view(np.int64))
+            range_ = pa.array(np.searchsorted(begins.value, place, "right"))
+            yield batch.append_column("place", signed).append_column("range", range_)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sequence = -1, 0
+        for shard in cut_shards(batches):
+            range_ = shard.column("range")[0].as_py()
+            sequence = sequence if range_ == last else range_ << 32
+            pieces, sequence = pack_shard(shard, sequence)
+            last = range_
+            yield pieces
+
+    def pack_shard(shard: pa.Table, sequence: int) -> tuple[pa.RecordBatch, int]:
+        """The pieces of a shard's documents, in sequences numbered from `sequence`,
+        and the next free number."""
+        whole = shard.column("whole").to_pylist()
+        rests = [np.frombuffer(x, dtype) for x in shard.column("rest").to_pylist()]
+        some = [k for k, x in enumerate(rests) if len(x)]
         rows = []
-        sequence = 0
-        if len(rests):
-            ids = [np.frombuffer(x, dtype) for x in rests]
-            for k, start, end, sequence, offset in fill_windows(ids, corpus.value, window):
-                row = rests.index[k]
-                rows.append((row, len(shard["whole"][row]) * window + start, end - start, zlib.crc32(ids[k][start:end].astype("<u4")), sequence, offset))
+        if some:
+            first = sequence
+            for k, start, end, number, offset in fill_windows([rests[k] for k in some], corpus.value, window):
+                row = some[k]
+                sequence = first + number
+                rows.append((row, len(whole[row]) * window + start, end - start, zlib.crc32(rests[row][start:end].astype("<u4")), sequence, offset))
             sequence += 1
-        for row, sums in enumerate(shard["whole"]):
+        for row, sums in enumerate(whole):
             for k, checksum in enumerate(sums):
                 rows.append((row, k * window, window, checksum, sequence, 0))
                 sequence += 1
-        out = pd.DataFrame(rows, columns=["row", "start", "length", "ids_crc32", "sequence_id", "offset"])
-        out["sequence_id"] += int(shard["shard"][0]) << 32
-        return shard[["doc_id", "doc_tokens"]].iloc[out["row"]].reset_index(drop=True).join(out)[
-            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-        ]
+        row, start, length, checksum, number, offset = (pa.array(x, pa.int64()) for x in zip(*rows))
+        doc_id, doc_tokens = (shard.column(x).combine_chunks().take(row) for x in ("doc_id", "doc_tokens"))
+        columns = [doc_id, start, length, checksum, doc_tokens, number, offset]
+        return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")]), sequence
 
     texts = docs.select(F.col("doc_id").cast("long"), text_column().alias("text"))
     kind = "doc_id long, doc_tokens long, whole array<long>, rest binary"
@@ -243,11 +285,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window
     dtype = encoder(tokenizer).dtype.str
     context = docs.sparkSession.sparkContext
     corpus = context.broadcast(count_frequencies(encoded, dtype, ids))
-    shards = encoded.count() // SHARD_DOCUMENTS + 1
-    some = encoded.filter(F.pmod(F.xxhash64("doc_id", "rest"), F.lit(max(1, SHARD_DOCUMENTS // SAMPLED))) == 0)
+    documents = encoded.count()
+    ranges = min(documents // SHARD_DOCUMENTS + 1, RANGES)
+    share = int(min(1.0, SAMPLED * ranges / max(1, documents)) * (1 << 30))
+    some = encoded.filter(F.pmod(F.xxhash64("doc_id", "rest"), F.lit(1 << 30)) < share)
+    # At most about SAMPLED * RANGES places, however large the corpus.
     sampled = np.sort(some.select("doc_id", "rest").mapInArrow(sample, "place long").toArrow().column(0).to_numpy().view(np.uint64))
-    begins = context.broadcast(sampled[np.arange(1, shards) * len(sampled) // shards] if len(sampled) else sampled)
-    return encoded.mapInArrow(deal, f"{kind}, shard long").groupBy("shard").applyInPandas(pack, PIECES)
+    begins = context.broadcast(sampled[np.arange(1, ranges) * len(sampled) // ranges] if len(sampled) else sampled)
+    dealt = encoded.mapInArrow(deal, f"{kind}, place long, range long").repartition("range")
+    return dealt.sortWithinPartitions("range", "place", "doc_id", "doc_tokens").mapInArrow(pack, PIECES)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
