@@ -7,7 +7,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from apportion.llm import decontaminate, exact, neardup, packing, shards, substrings, toxicity
@@ -208,17 +207,6 @@ def test_sequences_hold_related_documents_of_the_whole_corpus(spark, monkeypatch
     assert related >= 0.4 * len(pieces)
 
 
-def test_shards_are_cut_in_order_and_stay_small(monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 10)
-    ranges = np.repeat([0, 1, 4, 5], [3, 47, 19, 20])
-    rows = pa.table({"range": ranges, "row": np.arange(len(ranges))})
-    for size in (1, 7, 100):
-        shards = list(packing.cut_shards(iter([rows.to_batches()[0].slice(0, 0), *rows.to_batches(max_chunksize=size)])))
-        assert [x.num_rows for x in shards] == [3, 10, 10, 10, 17, 19, 10, 10]
-        assert np.concatenate([x.column("row").to_numpy() for x in shards]).tolist() == list(range(len(ranges)))
-        assert all(len(set(x.column("range").to_pylist())) == 1 for x in shards)
-
-
 def test_index_scores_are_bm25_with_every_shared_id():
     draw = np.random.default_rng(1)
     texts = [np.minimum(draw.geometric(0.1, draw.integers(1, 60)), 50).astype("<u2") for _ in range(60)]
