@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from apportion.operators import allocate, joins
+from apportion.operators import allocate, joins, validate
 from apportion.sources.tables import read_dataset
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 KEYED_JOBS = {
     "recalculation_preview": allocate.recalculation_preview,
+    "check_unique": validate.check_unique,
 }
 
 
