@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 KEYED_JOBS = {
     "recalculation_preview": allocate.recalculation_preview,
     "check_unique": validate.check_unique,
+    "integrity_report": validate.integrity_report,
 }
 
 
