@@ -12,6 +12,7 @@ KEYED_JOBS = {
     "recalculation_preview": allocate.recalculation_preview,
     "check_unique": validate.check_unique,
     "integrity_report": validate.integrity_report,
+    "stale_allocations": allocate.stale_allocations,
 }
 
 
