@@ -13,6 +13,7 @@ KEYED_JOBS = {
     "check_unique": validate.check_unique,
     "integrity_report": validate.integrity_report,
     "stale_allocations": allocate.stale_allocations,
+    "ledger_drift_by_month": allocate.ledger_drift_by_month,
 }
 
 
