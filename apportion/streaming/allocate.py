@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apportion.model import ENTRIES, MONEY, RULES, SCHEMAS, Dataset
 from apportion.operators.allocate import best_share_per_pair, rule_matches
+from apportion.operators.joins import dealt_by
 from apportion.streaming.sinks import read_epochs, write_epoch
 
 SHARE_SCHEMA = T.StructType(
@@ -39,10 +40,13 @@ def start_stream_allocation(
     ds: Dataset, entry_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start allocating arriving entries; each epoch's shares go to one
-    committed attempt folder under sink/epoch=<n>."""
+    committed attempt folder under sink/epoch=<n>. Entries are dealt by id
+    before they meet the rules, so a task's memory does not grow with what
+    arrives at once."""
 
     def run(entries: DataFrame, epoch_id: int) -> None:
-        write_epoch(best_share_per_pair(rule_matches(ds, entries), ds.is_small(RULES)), sink, epoch_id)
+        arrived = dealt_by(entries.select("id", "center_id", "incurred_on", "amount_usd"), entries.count(), "id")
+        write_epoch(best_share_per_pair(rule_matches(ds, arrived), ds.is_small(RULES)), sink, epoch_id)
 
     writer = entry_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:

@@ -6,6 +6,7 @@ import pytest
 
 from apportion.operators import allocate, joins, validate
 from apportion.sources.tables import read_dataset
+from apportion.streaming.allocate import read_entry_stream, start_stream_allocation, streamed_shares
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 KEYED_JOBS = {
@@ -32,3 +33,16 @@ def test_partitions_follow_the_rows(spark, monkeypatch, capsys, name):
     frame = KEYED_JOBS[name](ds)
     assert max(hash_partitions(frame, capsys)) == -(-ds.ledger.count() // 100)
     assert_same_rows(rows_of_spark(frame), expected)
+
+
+def test_arriving_entries_are_dealt_by_their_number(spark, monkeypatch, scratch):
+    ds = read_dataset(spark, data_dir("sf0.001"))
+    ds.entries.coalesce(1).write.parquet(f"{scratch}/entries")
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 100)
+    start_stream_allocation(
+        ds, read_entry_stream(spark, f"{scratch}/entries"), f"{scratch}/shares", f"{scratch}/progress"
+    ).awaitTermination()
+    shares = streamed_shares(spark, f"{scratch}/shares")
+    assert len(shares.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = allocate.best_share_per_pair(allocate.rule_matches(ds, ds.entries))
+    assert_same_rows(rows_of_spark(shares), rows_of_spark(expected))
