@@ -9,6 +9,7 @@ from apportion.operators import feeds as FD
 from apportion.operators import validate as V
 from apportion.operators.ids import assign_ids
 from apportion.plans import loads
+from apportion.plans.ledger import with_new_ids
 from apportion.sources.store import TableStore
 
 from .builders import D, T0, day, ledger, one_center, seed
@@ -178,3 +179,22 @@ def test_a_bad_percent_rejects_the_rules_even_under_a_stored_key(spark, scratch)
     assert outcome.rejected and store.read("allocation_rules").count() == 6
     unknown = [("Nowhere", "OAK", D("100.50"), day("2024-03-01"), None, None), rows[1]]
     assert loads.load_allocation_rules(store, spark.createDataFrame(unknown, SCHEMAS["rule_feed"])).rows_added == 1
+
+
+def test_shares_are_computed_once_for_their_ids(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def method(_):
+        computed.add(1)
+        return "rule"
+
+    shares = spark.range(20).select(
+        F.col("id").alias("cost_entry_id"),
+        F.lit(1).cast("bigint").alias("cohort_id"),
+        F.lit("2.50").cast("decimal(12,2)").alias("allocated_amount"),
+        method("id").alias("method"),
+    )
+    ids = [row.id for row in with_new_ids(shares, 100, distinct_rows=True).collect()]
+    assert sorted(ids) == list(range(101, 121))
+    assert computed.value == 20
