@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 KEYED_JOBS = {
     "recalculation_preview": allocate.recalculation_preview,
     "check_unique": validate.check_unique,
+    "check_foreign_keys": validate.check_foreign_keys,
     "integrity_report": validate.integrity_report,
     "stale_allocations": allocate.stale_allocations,
     "ledger_drift_by_month": allocate.ledger_drift_by_month,
