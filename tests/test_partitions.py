@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from apportion.operators import allocate, joins, validate
 from apportion.sources.tables import read_dataset
@@ -36,6 +37,17 @@ def test_partitions_follow_the_rows(spark, monkeypatch, capsys, name):
     assert_same_rows(rows_of_spark(frame), expected)
 
 
+def test_adaptive_execution_keeps_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 100)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        groups = joins.dealt_by(spark.range(2000), 2000, "id").groupBy("id").count()
+        assert groups.select(F.spark_partition_id()).distinct().count() == 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
 def test_arriving_entries_are_dealt_by_their_number(spark, monkeypatch, scratch):
     ds = read_dataset(spark, data_dir("sf0.001"))
     ds.entries.coalesce(1).write.parquet(f"{scratch}/entries")
